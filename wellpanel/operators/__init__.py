@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: projection, NULL filters, skew-safe ordered lookups and ranks,
 and size-checked broadcasts."""
 
-from wellpanel.operators.core import project, require_not_null
+from wellpanel.operators.core import join_null_safe, project, require_not_null
 from wellpanel.operators.copies import collapse_copies, expand_copies
 from wellpanel.operators.ordered import previous_values
 from wellpanel.operators.ranking import rank_descending
@@ -12,6 +12,7 @@ __all__ = [
     "collapse_copies",
     "expand_copies",
     "previous_values",
+    "join_null_safe",
     "project",
     "rank_descending",
     "require_not_null",

@@ -20,14 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.operators.copies import COPIES, PART, collapse_copies
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+from wellpanel.operators.core import join_null_safe
 
 
 def previous_values(
@@ -68,11 +61,14 @@ def previous_values(
         F.lag(F.lit(1)).over(outer).isNotNull().alias("_link_has"),
     )
 
-    firsts = blocks.where(F.col("_rn") == 1)
-    firsts = firsts.join(links, _null_safe_on(firsts, links, [key, order, sub]), "left").select(
-        *[firsts[c] for c in [key, order, *values, COPIES]],
-        *[links["_link_" + v].alias("_p_" + v) for v in values],
-        F.coalesce(links["_link_has"], F.lit(False)).alias("_p_has"),
+    firsts = blocks.where(F.col("_rn") == 1).select(key, order, sub, *values, COPIES)
+    firsts = join_null_safe(firsts, links, [key, order, sub], "left").select(
+        key,
+        order,
+        *values,
+        COPIES,
+        *[F.col("_link_" + v).alias("_p_" + v) for v in values],
+        F.coalesce(F.col("_link_has"), F.lit(False)).alias("_p_has"),
     )
     rest = blocks.where(F.col("_rn") > 1).select(
         key,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.operators.copies import COPIES, collapse_copies, expand_copies
-from wellpanel.operators.ordered import _null_safe_on
+from wellpanel.operators.core import join_null_safe
 
 
 def rank_descending(
@@ -39,7 +39,5 @@ def rank_descending(
         F.sum("_n").over(Window.partitionBy(*group_cols)).cast("long").alias(size_col),
     )
     keys = [*group_cols, value_col]
-    joined = blocks.join(ranks, _null_safe_on(blocks, ranks, keys), "inner").select(
-        *[blocks[c] for c in carry_cols], ranks[rank_col], ranks[size_col], blocks[COPIES]
-    )
+    joined = join_null_safe(blocks, ranks, keys).select(*carry_cols, rank_col, size_col, COPIES)
     return expand_copies(joined)
