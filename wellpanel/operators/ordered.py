@@ -2,14 +2,16 @@
 
 ``F.lag(...).over(Window.partitionBy(key).orderBy(order))`` sorts every row of a group in a single
 task. When one country holds a large share of the panel, that task holds it too. This operator
-computes the same lag in four bounded steps:
+computes the same lag in bounded steps, with one scan and no join:
 
-1. collapse exact copies per input partition (map-side partial aggregation);
-2. split each ``(key, order)`` tie group into ``buckets`` hash sub-buckets and take the lag inside
-   each sub-bucket;
-3. link sub-buckets with a window over one row per sub-bucket, which is small per key;
-4. expand the copies again: the first copy of a block sees the previous block, the others see
-   their identical predecessor.
+1. collapse exact copies per input partition (a map-side partial aggregation);
+2. split each ``(key, order)`` tie group into ``buckets`` hash sub-buckets and take the lag
+   inside each sub-bucket (one window, partitioned by key, order and sub-bucket);
+3. only the first and last entry of every sub-bucket go through a second window partitioned
+   by key, which gives each sub-bucket's first entry the last entry of the sub-bucket before;
+   per key that is at most two rows per sub-bucket;
+4. expand the copies again: the first copy of an entry sees the previous entry, the others
+   see their identical predecessor.
 
 Rows tied on ``(key, order)`` come in an unspecified but deterministic order.
 """
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.operators.copies import COPIES, PART, collapse_copies
-from wellpanel.operators.core import join_null_safe
 
 
 def previous_values(
@@ -45,40 +46,43 @@ def previous_values(
         *[F.col(v).asc_nulls_first() for v in values], F.col(PART)
     )
     blocks = blocks.select(
-        "*",
-        *[F.lag(v).over(inner).alias("_in_" + v) for v in values],
-        F.row_number().over(inner).alias("_rn"),
-        F.lead(F.lit(1)).over(inner).isNull().alias("_is_last"),
-    )
-
-    # One row per sub-bucket: its last entry, and the last entry of the sub-bucket before it.
-    outer = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first(), F.col(sub))
-    links = blocks.where(F.col("_is_last")).select(
         key,
         order,
+        *values,
+        COPIES,
         sub,
-        *[F.lag(v).over(outer).alias("_link_" + v) for v in values],
-        F.lag(F.lit(1)).over(outer).isNotNull().alias("_link_has"),
+        *[F.lag(v).over(inner).alias("_p_" + v) for v in values],
+        F.row_number().over(inner).alias("_rn"),
+        F.lead(F.lit(1)).over(inner).isNull().alias("_is_last"),
     )
 
-    firsts = blocks.where(F.col("_rn") == 1).select(key, order, sub, *values, COPIES)
-    firsts = join_null_safe(firsts, links, [key, order, sub], "left").select(
+    # Entries inside a sub-bucket already know their predecessor.
+    inside = blocks.where((F.col("_rn") > 1) & ~F.col("_is_last")).select(
+        key, order, *values, COPIES, *["_p_" + v for v in values], F.lit(True).alias("_p_has")
+    )
+    # Boundary entries: the first one takes the previous boundary entry, which is the last entry
+    # of the previous sub-bucket of the same key.
+    outer = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first(), F.col(sub), F.col("_rn"))
+    edges = blocks.where((F.col("_rn") == 1) | F.col("_is_last")).select(
         key,
         order,
         *values,
         COPIES,
-        *[F.col("_link_" + v).alias("_p_" + v) for v in values],
-        F.coalesce(F.col("_link_has"), F.lit(False)).alias("_p_has"),
+        "_rn",
+        *["_p_" + v for v in values],
+        *[F.lag(v).over(outer).alias("_o_" + v) for v in values],
+        F.lag(F.lit(1)).over(outer).isNotNull().alias("_o_has"),
     )
-    rest = blocks.where(F.col("_rn") > 1).select(
+    first = F.col("_rn") == 1
+    edges = edges.select(
         key,
         order,
         *values,
         COPIES,
-        *[F.col("_in_" + v).alias("_p_" + v) for v in values],
-        F.lit(True).alias("_p_has"),
+        *[F.when(first, F.col("_o_" + v)).otherwise(F.col("_p_" + v)).alias("_p_" + v) for v in values],
+        F.when(first, F.col("_o_has")).otherwise(F.lit(True)).alias("_p_has"),
     )
-    entries = firsts.unionByName(rest)
+    entries = inside.unionByName(edges)
 
     # Copy 1 of an entry sees the entry before it; copies 2..n see an identical row.
     copy = F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int")))
