@@ -78,6 +78,9 @@ def test_deflator_of_minus_100_fails_only_with_gdp(spark):
     assert enrich(stage(edge_panel(spark, [harmless]))).count() == 14
     with pytest.raises(Exception):
         enrich(stage(edge_panel(spark, [bad]))).collect()
+    # The guard holds even when no later step reads real GDP.
+    with pytest.raises(Exception):
+        continent_trends(enrich(stage(edge_panel(spark, [bad])))).collect()
     lenient = enrich(stage(edge_panel(spark, [bad])), strict=False).where(F.col("Country") == "Zed").collect()
     assert [r.Real_GDP_per_capita for r in lenient] == [None]
 
@@ -156,3 +159,13 @@ def test_jobs_store_and_replace_tables(spark, sf_small):
     assert spark.table("stg_happiness").count() == spark.read.parquet(f"{sf_small}/happiness_index.parquet").count()
     tables = {t.name for t in spark.catalog.listTables(db)}
     assert "multi_year_averages" in tables and not any("__staging" in t for t in tables)
+
+
+def test_failed_rebuild_keeps_previous_tables(spark):
+    db = "panel_failed_rebuild_test"
+    model_jobs.rebuild_models(edge_panel(spark), database=db)
+    bad = ("Zed", 2015, 1.0, N, N, N, N, -100.0, "North", 5.0, 1.0, 1.0, 1.0, 0.5, 0.25, 0.125)
+    with pytest.raises(Exception):
+        model_jobs.rebuild_models(edge_panel(spark, [bad]), database=db)
+    assert spark.table(f"{db}.happiness_index_inflation").count() == 13
+    assert spark.table(f"{db}.multi_year_averages").count() == 8

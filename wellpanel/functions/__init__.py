@@ -3,6 +3,7 @@
 from wellpanel.functions.expressions import (
     band,
     deflate,
+    deflation_guard,
     is_finite,
     non_null_count,
     ratio,
@@ -15,6 +16,7 @@ from wellpanel.functions.expressions import (
 __all__ = [
     "band",
     "deflate",
+    "deflation_guard",
     "is_finite",
     "non_null_count",
     "ratio",

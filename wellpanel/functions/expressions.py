@@ -69,6 +69,20 @@ def deflate(value: str | Column, pct: str | Column, strict: bool = True) -> Colu
     ).otherwise(quotient)
 
 
+def deflation_guard(value: str | Column, pct: str | Column) -> Column:
+    """A predicate that is true for every row, and fails the job on a row whose value is
+    present and whose rate is exactly -100 (a zero divisor when deflating).
+
+    As a filter it is evaluated even when no later step uses the deflated value, which a
+    projected column would not be once the optimizer prunes it.
+    """
+    v, p = _col(value), _col(pct)
+    bad = v.isNotNull() & (F.lit(1.0) + p / F.lit(100.0) == F.lit(0.0))
+    return F.when(bad, F.raise_error(F.lit("deflator of -100 makes real GDP a division by zero"))).otherwise(
+        F.lit(True)
+    )
+
+
 def ratio(a: str | Column, b: str | Column) -> Column:
     """``a / b`` with a zero divisor giving NULL; negative divisors are used as they are."""
     return safe_divide(a, b)

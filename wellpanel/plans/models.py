@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.functions import band, deflate, ratio, row_mean, surrogate_key
+from wellpanel.functions import band, deflate, deflation_guard, ratio, row_mean, surrogate_key
 from wellpanel.operators import previous_values, require_not_null
 from wellpanel.schema import (
     HAPPINESS_BANDS,
@@ -41,14 +41,17 @@ def enrich(staged: DataFrame, strict: bool = True) -> DataFrame:
 
     ``Avg_inflation`` is the unweighted mean of whichever of the five inflation measures are
     present (NULL when none is). ``Real_GDP_per_capita`` deflates nominal GDP by the row's own
-    deflator; with ``strict`` a deflator of -100 on a row with GDP fails the job.
+    deflator; with ``strict`` a deflator of -100 on a row with GDP fails the job, whichever
+    columns later steps use.
     """
+    if strict:
+        staged = staged.where(deflation_guard("GDP_per_Capita", "GDP_deflator"))
     return staged.select(
         "Country",
         "Year",
         "Score",
         row_mean(*INFLATION_MEASURES).alias("Avg_inflation"),
-        deflate("GDP_per_Capita", "GDP_deflator", strict=strict).alias("Real_GDP_per_capita"),
+        deflate("GDP_per_Capita", "GDP_deflator", strict=False).alias("Real_GDP_per_capita"),
         F.col("GDP_per_Capita").alias("GDP_per_capita"),
         F.col("Social_Support").alias("Social_support"),
         "Healthy_life_expectancy",
