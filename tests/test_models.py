@@ -1,5 +1,5 @@
 """The staging view and the five derived tables: hand-computed rows on the edge panel, and
-agreement with the reference SQL on the generated tables."""
+agreement with the check SQL on the generated tables."""
 
 from __future__ import annotations
 
@@ -113,7 +113,7 @@ def test_duplicate_rows_count_twice(spark):
         ("multi_year_averages", lambda raw: country_profile(enrich(stage(raw))), model_sql.MULTI_YEAR_AVERAGES_SQL),
     ],
 )
-def test_models_match_reference_sql(spark, request, folder, name, build, sql):
+def test_models_match_check_sql(spark, request, folder, name, build, sql):
     source = request.getfixturevalue(folder)
     assert_matches_sql(build(read_raw_panel(spark, source)), source, sql)
 

@@ -1,4 +1,4 @@
-"""Analytical, series, quality and statistics jobs compared with their reference SQL on the
+"""Analytical, series, quality and statistics jobs compared with their check SQL on the
 generated tables (a mid-size set and a small one full of NULLs, repeats and odd keys)."""
 
 from __future__ import annotations
@@ -40,6 +40,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_job_matches_check_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, source), source, sql, rel=1e-7)

@@ -1,4 +1,4 @@
-"""Statistics and sketches without reference SQL, checked by brute force on collected rows:
+"""Statistics and sketches without check SQL, checked by brute force on collected rows:
 least squares against numpy, outlier clipping against a plain loop, sketch error bounds,
 top movers against counting, and the sampling law."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports, over ``happiness_index``."""
+"""Check SQL (DuckDB dialect) for the data-quality reports, over ``happiness_index``."""
 
 from wellpanel.schema import RAW_COLUMNS
 from pyspark.sql import types as T

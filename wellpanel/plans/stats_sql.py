@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact statistics, over ``happiness_index``."""
+"""Check SQL (DuckDB dialect) for the exact statistics, over ``happiness_index``."""
 
 from wellpanel.plans.model_sql import HAPPINESS_INDEX_INFLATION_SQL
 

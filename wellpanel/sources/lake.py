@@ -132,9 +132,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     good = checks[0]
     for c in checks[1:]:
         good = good & c
-    # The verdict is computed once in its own projection and then referenced by every typed
+    # The outcome is computed once in its own projection and then referenced by every typed
     # column, which keeps the generated code small.
-    judged = staged.select(
+    outcome = staged.select(
         "*", (~(F.length(text) == 0)).alias("_filled"), good.alias("_fields_ok")
     ).select(
         "*",
@@ -142,7 +142,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (~F.col("_filled")).alias("is_blank"),
     )
     is_good = F.col("is_good")
-    return judged.select(
+    return outcome.select(
         *[c for c in lines.columns],
         "is_blank",
         "is_good",
