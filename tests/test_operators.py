@@ -75,3 +75,26 @@ def test_rank_descending_matches_counting(spark):
         scores = by[r.Country]
         assert r.n == len(scores)
         assert r.rank == 1 + sum(1 for s in scores if key(s) > key(r.Score))
+
+
+def test_chunked_expansion_restores_every_copy(spark):
+    from wellpanel.operators.copies import COPIES, collapse_copies, expand_copies
+
+    df = _frame(spark)
+    collapsed = collapse_copies(df, ["Country", "Year", "Score", "GDP"])
+    expanded = expand_copies(collapsed, COPIES, index_col="i", chunk=100)
+    assert expanded.count() == len(_hot_rows())
+    hot = expanded.where("Country = 'Hot' AND Year = 2019 AND Score = 5.0 AND GDP = 1.0")
+    idx = sorted(r.i for r in hot.collect())
+    assert idx == list(range(1, len(idx) + 1)) and len(idx) >= 1500
+
+
+def test_previous_values_with_small_chunks(spark):
+    from wellpanel.operators import copies
+
+    old = copies.EXPAND_CHUNK
+    try:
+        copies.expand_copies.__defaults__ = (copies.COPIES, None, 50)
+        test_previous_values_chain_properties(spark)
+    finally:
+        copies.expand_copies.__defaults__ = (copies.COPIES, None, old)

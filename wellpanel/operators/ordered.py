@@ -4,14 +4,14 @@
 task. When one country holds a large share of the panel, that task holds it too. This operator
 computes the same lag in bounded steps, with one scan and no join:
 
-1. collapse exact copies per input partition (a map-side partial aggregation);
+1. collapse exact copies (a partial aggregation, so copies shrink map-side);
 2. split each ``(key, order)`` tie group into ``buckets`` hash sub-buckets and take the lag
    inside each sub-bucket (one window, partitioned by key, order and sub-bucket);
 3. only the first and last entry of every sub-bucket go through a second window partitioned
    by key, which gives each sub-bucket's first entry the last entry of the sub-bucket before;
    per key that is at most two rows per sub-bucket;
-4. expand the copies again: the first copy of an entry sees the previous entry, the others
-   see their identical predecessor.
+4. expand the copies again (in chunks for very frequent rows): the first copy of an entry
+   sees the previous entry, the others see their identical predecessor.
 
 Rows tied on ``(key, order)`` come in an unspecified but deterministic order.
 """
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellpanel.operators.copies import COPIES, PART, collapse_copies
+from wellpanel.operators.copies import COPIES, collapse_copies, expand_copies
 
 
 def previous_values(
@@ -40,11 +40,9 @@ def previous_values(
     """
     sub = "_sub"
     blocks = collapse_copies(df, [key, order, *values])
-    blocks = blocks.withColumn(sub, F.pmod(F.xxhash64(*values, PART), F.lit(buckets)))
+    blocks = blocks.withColumn(sub, F.pmod(F.xxhash64(*values), F.lit(buckets)))
 
-    inner = Window.partitionBy(key, order, sub).orderBy(
-        *[F.col(v).asc_nulls_first() for v in values], F.col(PART)
-    )
+    inner = Window.partitionBy(key, order, sub).orderBy(*[F.col(v).asc_nulls_first() for v in values])
     blocks = blocks.select(
         key,
         order,
@@ -85,8 +83,7 @@ def previous_values(
     entries = inside.unionByName(edges)
 
     # Copy 1 of an entry sees the entry before it; copies 2..n see an identical row.
-    copy = F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int")))
-    expanded = entries.select("*", copy.alias("_copy"))
+    expanded = expand_copies(entries, COPIES, index_col="_copy")
     first_copy = F.col("_copy") == 1
     return expanded.select(
         key,

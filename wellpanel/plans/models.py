@@ -32,7 +32,9 @@ def stage(raw: DataFrame) -> DataFrame:
     """
     return raw.select(
         surrogate_key("Country", "Year").alias("happiness_id"),
-        *[F.col(n).alias(STAGING_RENAMES.get(n, n)) for n in RAW_NAMES],
+        # Unchanged names are not re-aliased: a self-alias would make otherwise identical
+        # subplans differ and stop Spark from reusing their shuffles.
+        *[F.col(n).alias(STAGING_RENAMES[n]) if n in STAGING_RENAMES else F.col(n) for n in RAW_NAMES],
     )
 
 

@@ -27,8 +27,13 @@ def read_parquet_table(spark: SparkSession, source_dir: str, name: str) -> DataF
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
-    """Select the 16 raw columns in schema order with their declared types."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in RAW_COLUMNS])
+    """Select the 16 raw columns in schema order with their declared types.
+
+    Columns that already have their type are passed through without a cast or alias, so
+    plans over the same input stay identical and Spark can reuse their shuffles.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[F.col(n) if types.get(n) == t else F.col(n).cast(t).alias(n) for n, t in RAW_COLUMNS])
 
 
 def read_raw_panel(spark: SparkSession, source_dir: str) -> DataFrame:
