@@ -222,3 +222,23 @@ def test_duplicate_files_and_upsert(spark, tmp_dir):
     assert merged.where(F.col("Country").isNull()).count() == 1
     again = lake_jobs.upsert_new_release(spark, spark.table("lake_upsert_test.happiness_index"), lake, listing, "lake_upsert_test")
     assert again.count() == 13
+
+
+def test_full_refresh_publishes_catalog_view_and_tables(spark, tmp_dir):
+    db = "lake_refresh_test"
+    lake = edge_lake(tmp_dir, [_bad(0)])
+    first = {r.table_name: r.n_rows for r in lake_jobs.full_refresh(spark, lake, db).collect()}
+    assert first == {
+        "happiness_index": 13, "stg_happiness": 13, "happiness_index_inflation": 13,
+        "continent_annual_trends": 8, "country_yoy_changes": 5, "happiness_inflation_analysis": 9,
+        "multi_year_averages": 8,
+    }
+    view = spark.catalog.getTable(f"{db}.stg_happiness")
+    assert view.tableType == "VIEW"
+    from wellpanel.plans.models import stage
+
+    expected = stage(spark.table(f"{db}.happiness_index"))
+    assert spark.table(f"{db}.stg_happiness").exceptAll(expected).count() == 0
+    assert expected.exceptAll(spark.table(f"{db}.stg_happiness")).count() == 0
+    again = {r.table_name: r.n_rows for r in lake_jobs.full_refresh(spark, lake, db).collect()}
+    assert again == first

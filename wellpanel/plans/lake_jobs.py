@@ -202,7 +202,7 @@ def full_refresh(
     tables from it. Every step replaces whole tables, so a rerun or a restart after a stop
     ends with the same tables. Returns the row count of every published object."""
     raw = load_raw_panel(spark, lake_dir, database, max_bad)
-    counts = rebuild_models(raw, database)
+    counts = rebuild_models(raw, database, raw_table="happiness_index")
     loaded = spark.table(qualified(database, "happiness_index")).agg(F.count(F.lit(1)).alias("n_rows"))
     return reduce(DataFrame.unionByName, [loaded.select(F.lit("happiness_index").alias("table_name"), "n_rows"), counts])
 

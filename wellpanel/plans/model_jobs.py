@@ -15,10 +15,12 @@ from wellpanel.plans.models import (
     previous_year_values,
     ratio_analysis,
     stage,
+    staging_sql,
     yoy_changes,
 )
 from wellpanel.sources.tables import (
     DEFAULT_DATABASE,
+    publish_catalog_view,
     publish_table,
     publish_view,
     qualified,
@@ -85,16 +87,22 @@ def previous_year_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return previous_year_values(enriched_panel(spark, source_dir))
 
 
-def rebuild_models(raw: DataFrame, database: str = DEFAULT_DATABASE, strict: bool = True) -> DataFrame:
+def rebuild_models(
+    raw: DataFrame, database: str = DEFAULT_DATABASE, strict: bool = True, raw_table: str | None = None
+) -> DataFrame:
     """Publish the staging view and rebuild the five tables from the stored raw table ``raw``.
 
     happiness_index_inflation is stored first and the other four read the stored copy, so the
     enrichment runs once. Each table is replaced only after its new rows are written, so a
     failure (such as a deflator of -100 with GDP) keeps every table not yet replaced.
+    When the raw table is a catalog table (``raw_table`` in ``database``), the staging view
+    is also created in the catalog, over that table; otherwise it is a session view.
     Returns one row per published object with its row count.
     """
     spark = raw.sparkSession
     view = publish_view(stage(raw), "stg_happiness")
+    if raw_table is not None:
+        view = publish_catalog_view(spark, database, "stg_happiness", staging_sql(qualified(database, raw_table)))
     enriched = publish_table(enrich(view, strict=strict), database, "happiness_index_inflation")
     for name, build in DOWNSTREAM_MODELS:
         publish_table(build(enriched), database, name)

@@ -20,6 +20,8 @@ from wellpanel.schema import (
     INFLATION_BANDS,
     INFLATION_DEFAULT,
     INFLATION_MEASURES,
+    KEY_SEPARATOR,
+    NULL_KEY_TOKEN,
     RAW_NAMES,
     STAGING_RENAMES,
 )
@@ -38,6 +40,17 @@ def stage(raw: DataFrame) -> DataFrame:
     )
 
 
+def staging_sql(source_table: str) -> str:
+    """The staging projection as SQL text over a catalog table, for a persistent view.
+
+    Same key recipe and names as :func:`stage`; the test suite checks the two agree.
+    """
+    parts = ", ".join(f"coalesce(CAST(`{c}` AS STRING), '{NULL_KEY_TOKEN}')" for c in ["Country", "Year"])
+    key = f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))"
+    cols = ", ".join(f"`{n}` AS `{STAGING_RENAMES[n]}`" if n in STAGING_RENAMES else f"`{n}`" for n in RAW_NAMES)
+    return f"SELECT {key} AS happiness_id, {cols} FROM {source_table}"
+
+
 def enrich(staged: DataFrame, strict: bool = True) -> DataFrame:
     """happiness_index_inflation: mean inflation and real GDP per row; every row kept.
 

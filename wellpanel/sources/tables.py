@@ -115,5 +115,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_catalog_view(spark: SparkSession, database: str, name: str, sql: str) -> DataFrame:
+    """Create or replace the persistent view ``database.name`` defined by ``sql``."""
+    ensure_database(spark, database)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {sql}")
+    return spark.table(qualified(database, name))
+
+
 def table_rows(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(qualified(database, name))
