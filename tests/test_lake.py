@@ -242,3 +242,17 @@ def test_full_refresh_publishes_catalog_view_and_tables(spark, tmp_dir):
     assert expected.exceptAll(spark.table(f"{db}.stg_happiness")).count() == 0
     again = {r.table_name: r.n_rows for r in lake_jobs.full_refresh(spark, lake, db).collect()}
     assert again == first
+
+
+def test_repeated_drop_and_create(spark):
+    from wellpanel.schema import RAW_SCHEMA
+    from wellpanel.sources.tables import create_table, drop_table
+
+    db = "ddl_test"
+    create_table(spark, db, "happiness_index")
+    drop_table(spark, db, "happiness_index")
+    drop_table(spark, db, "happiness_index")
+    create_table(spark, db, "happiness_index")
+    create_table(spark, db, "happiness_index")
+    table = spark.table(f"{db}.happiness_index")
+    assert table.count() == 0 and [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in RAW_SCHEMA]
