@@ -256,3 +256,30 @@ def test_repeated_drop_and_create(spark):
     create_table(spark, db, "happiness_index")
     table = spark.table(f"{db}.happiness_index")
     assert table.count() == 0 and [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in RAW_SCHEMA]
+
+
+def test_cluster_raw_table_layout(spark, sf_mid):
+    from wellpanel.plans.storage import cluster_raw_table
+
+    db = "cluster_layout_test"
+    stored = cluster_raw_table(spark, sf_mid, db, rows_per_file=4000)
+    source = read_raw_panel(spark, sf_mid)
+    assert stored.count() == source.count()
+    assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.happiness_index").where("col_name = 'Location'").first().data_type
+    files = sorted(glob.glob(location.replace("file:", "") + "/*.parquet"))
+    assert len(files) >= 5
+
+    def key(r):
+        return (r["Year"] is not None, r["Year"] or 0, r["Country"] is not None, (r["Country"] or "").encode(),
+                r["Continent_Region"] is not None, (r["Continent_Region"] or "").encode())
+
+    ranges = []
+    for f in files:
+        keys = [key(r) for r in pq.read_table(f, columns=["Year", "Country", "Continent_Region"]).to_pylist()]
+        if keys:
+            assert keys == sorted(keys)
+            ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    for (_, hi1), (lo2, _) in zip(ranges, ranges[1:]):
+        assert hi1 <= lo2

@@ -120,7 +120,3 @@ def publish_catalog_view(spark: SparkSession, database: str, name: str, sql: str
     ensure_database(spark, database)
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {sql}")
     return spark.table(qualified(database, name))
-
-
-def table_rows(spark: SparkSession, database: str, name: str) -> DataFrame:
-    return spark.table(qualified(database, name))
