@@ -283,3 +283,33 @@ def test_cluster_raw_table_layout(spark, sf_mid):
     ranges.sort()
     for (_, hi1), (lo2, _) in zip(ranges, ranges[1:]):
         assert hi1 <= lo2
+
+
+def test_large_files_read_in_splits_keep_exact_line_numbers(spark, tmp_dir):
+    from wellpanel.sources.lake import read_lake_lines
+
+    lake = edge_lake(tmp_dir, [_bad(i) for i in range(4)])
+    body = [_csv_line(r) for r in EDGE_ROWS] * 90 + [_bad(1), ""] + [_csv_line(EDGE_ROWS[2])] * 5
+    write(f"{lake}/big.csv", [HEADER] + body, crlf=True)
+    write(f"{lake}/empty.csv", [])
+
+    def rows(df):
+        return sorted((r.path, r.line_no, r.line, r.raw_line) for r in df.collect() if r.line != "")
+
+    whole = rows(read_lake_lines(spark, lake, whole_file_max_bytes=1 << 40))
+    old_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        split_df = read_lake_lines(spark, lake, whole_file_max_bytes=0)
+        assert split_df.rdd.getNumPartitions() > 5
+        assert rows(split_df) == whole
+        from wellpanel.sources.lake import data_lines, parse_lines
+
+        parsed = data_lines(parse_lines(split_df))
+        assert parsed.where("NOT is_good").count() == 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
+    assert max(r[1] for r in whole if r[0] == "big.csv") == len(body) + 1

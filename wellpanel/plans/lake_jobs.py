@@ -23,9 +23,8 @@ from wellpanel.sources.lake import (
     data_lines,
     list_lake_files,
     parse_lines,
-    require_files,
+    read_lake_lines,
     retention_cutoff,
-    split_lines,
     with_object_ids,
 )
 from wellpanel.sources.tables import (
@@ -49,8 +48,7 @@ def parsed_csv_lines(
 ) -> DataFrame:
     """Every line of every matching file, parsed: path, line_no, line, raw_line, is_blank,
     is_good and the 16 typed columns. Raises when no file matches."""
-    files = require_files(list_lake_files(spark, lake_dir, modified_after=modified_after), what)
-    return parse_lines(split_lines(files))
+    return parse_lines(read_lake_lines(spark, lake_dir, modified_after, what))
 
 
 def csv_glob_scan(spark: SparkSession, lake_dir: str) -> DataFrame:

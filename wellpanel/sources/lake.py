@@ -1,8 +1,11 @@
 """Lake files: listing, reading and parsing CSV extracts of the raw panel.
 
-Files are read with Spark's ``binaryFile`` source, one row per file, and split into numbered
-lines inside the task that read the file, so every line keeps its 1-based position. A file is
-the unit of work; files are spread over tasks by size.
+Files up to ``WHOLE_FILE_MAX_BYTES`` are read with Spark's ``binaryFile`` source, one row per
+file, and split into numbered lines inside the task that read the file. Larger files are read
+with the splittable text source, so one file spreads over many tasks; each line gets its
+position inside its split, and a small per-split table of line counts (one row per split,
+aggregated map-side and checkpointed) turns those positions into 1-based line numbers through
+a broadcast join. Only the large files pay for that extra pass.
 
 Reading rules for panel extracts:
 
@@ -23,14 +26,23 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import re
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.operators import broadcast_if_small, join_null_safe
 from wellpanel.schema import RAW_COLUMNS, RAW_NAMES
+from wellpanel.sources.tables import scratch_root
 
 CSV_PATTERN = "*.csv"
+# Files up to this size are split into lines inside one task; larger ones are read in splits.
+WHOLE_FILE_MAX_BYTES = 64 * 1024 * 1024
+# Most split rows broadcast as a line-count table (about 100 bytes each).
+MAX_BROADCAST_SPLITS = 1_000_000
 
 # A double-quoted CSV field: quotes around any run of non-quote characters or doubled quotes.
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
@@ -103,6 +115,90 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _split_count_bound(spark: SparkSession, sizes: list[int]) -> int:
+    """An upper bound on the number of splits Spark cuts the given files into."""
+    max_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    )
+    return sum(max(1, math.ceil(size / max(1, max_bytes))) for size in sizes) * 2
+
+
+UTF8_BOM = b"\xef\xbb\xbf"
+
+
+def starts_with_bom(spark: SparkSession, path: str) -> bool:
+    """Whether the file begins with a UTF-8 byte-order mark (reads three bytes)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        head = bytes((stream.read() & 0xFF) if i < 3 else 0 for i in range(3))
+    finally:
+        stream.close()
+    return head == UTF8_BOM
+
+
+def split_large_files(spark: SparkSession, root: str, names: list[str], sizes: list[int]) -> DataFrame:
+    """Lines of large files read in parallel splits, with exact 1-based line numbers.
+
+    Within a split, rows keep file order and ``monotonically_increasing_id`` numbers them
+    consecutively (it is a function of the split's partition and the row's position, so a
+    recomputed task gives the same numbers). Per split, the first id and the line count are
+    aggregated map-side and checkpointed; the offset of a split is the number of lines in the
+    file's earlier splits.
+    """
+    scratch_root(spark)
+    paths = [f"{root}/{n}" for n in names]
+    text = spark.read.option("lineSep", "\n").text(paths)
+    root_path = urlparse(root).path.rstrip("/")
+    rel = F.regexp_extract(F.col("_metadata.file_path"), re.escape(root_path) + "/(.*)$", 1)
+    lines = text.select(
+        rel.alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("raw_line"),
+    )
+    per_split = lines.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select(
+        "path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    ).checkpoint()
+    if _split_count_bound(spark, sizes) <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = lines.join(offsets, ["path", "_block"])
+    line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
+    # The text source drops a byte-order mark at the start of a file; line 1 keeps it as stored.
+    marked = [n for n, p in zip(names, paths) if starts_with_bom(spark, p)]
+    raw = F.col("raw_line")
+    if marked:
+        raw = F.when((line_no == 1) & F.col("path").isin(marked), F.concat(F.lit("\ufeff"), raw)).otherwise(raw)
+    return numbered.select(
+        "path",
+        line_no.alias("line_no"),
+        F.regexp_replace(raw, "\r$", "").alias("line"),
+        raw.alias("raw_line"),
+    )
+
+
+def read_lake_lines(
+    spark: SparkSession,
+    lake_dir: str,
+    modified_after=None,
+    what: str = ".csv file",
+    whole_file_max_bytes: int = WHOLE_FILE_MAX_BYTES,
+) -> DataFrame:
+    """Every line of every .csv file under ``lake_dir``: ``path``, ``line_no``, ``line``
+    (without its carriage return) and ``raw_line``. Raises when no file matches."""
+    files = require_files(list_lake_files(spark, lake_dir, modified_after=modified_after), what)
+    small = split_lines(files.where(F.col("length") <= whole_file_max_bytes))
+    large = files.where(F.col("length") > whole_file_max_bytes).select("path", "length").collect()
+    if not large:
+        return small
+    root = qualified_root(spark, lake_dir)
+    big = split_large_files(spark, root, [r.path for r in large], [r.length for r in large])
+    return small.unionByName(big)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_blank``, ``is_good`` and the 16 typed panel columns to a frame of lines.
 
