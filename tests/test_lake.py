@@ -73,6 +73,8 @@ FIELDS = [_fmt(v) for v in EDGE_ROWS[0]]
 
 
 def _bad(i: int) -> str:
+    """A malformed line, made up for the tests: too few or too many fields, a non-numeric
+    score, a fractional year, lower-case nan, or a percent sign."""
     kinds = [
         ",".join(FIELDS[:15]),
         ",".join(FIELDS + ["x"]),
