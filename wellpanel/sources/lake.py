@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-import math
 import re
 from urllib.parse import urlparse
 
@@ -115,14 +114,6 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_count_bound(spark: SparkSession, sizes: list[int]) -> int:
-    """An upper bound on the number of splits Spark cuts the given files into."""
-    max_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes")
-    )
-    return sum(max(1, math.ceil(size / max(1, max_bytes))) for size in sizes) * 2
-
-
 UTF8_BOM = b"\xef\xbb\xbf"
 
 
@@ -138,37 +129,32 @@ def starts_with_bom(spark: SparkSession, path: str) -> bool:
     return head == UTF8_BOM
 
 
-def split_large_files(spark: SparkSession, root: str, names: list[str], sizes: list[int]) -> DataFrame:
-    """Lines of large files read in parallel splits, with exact 1-based line numbers.
+def number_lines_in_splits(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Give 1-based line numbers to lines read in splits.
 
-    Within a split, rows keep file order and ``monotonically_increasing_id`` numbers them
-    consecutively (it is a function of the split's partition and the row's position, so a
-    recomputed task gives the same numbers). Per split, the first id and the line count are
-    aggregated map-side and checkpointed; the offset of a split is the number of lines in the
-    file's earlier splits.
+    ``lines`` holds ``path`` (relative to ``root``), ``_block`` (the split's start offset) and
+    ``raw_line``, directly over a line-based file scan. Within a split, rows keep file order
+    and ``monotonically_increasing_id`` numbers them consecutively; it depends only on the
+    split's partition and the row's position, so a recomputed task gives the same numbers.
+    Per split, the first id and the line count are aggregated map-side and checkpointed; a
+    split's offset is the number of lines in the file's earlier splits. The offset table has
+    one row per split and is broadcast after its rows are counted.
     """
     scratch_root(spark)
-    paths = [f"{root}/{n}" for n in names]
-    text = spark.read.option("lineSep", "\n").text(paths)
-    root_path = urlparse(root).path.rstrip("/")
-    rel = F.regexp_extract(F.col("_metadata.file_path"), re.escape(root_path) + "/(.*)$", 1)
-    lines = text.select(
-        rel.alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("raw_line"),
-    )
-    per_split = lines.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    with_ids = lines.select("path", "_block", F.monotonically_increasing_id().alias("_id"), "raw_line")
+    per_split = with_ids.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select(
         "path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     ).checkpoint()
-    if _split_count_bound(spark, sizes) <= MAX_BROADCAST_SPLITS:
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    numbered = lines.join(offsets, ["path", "_block"])
+    numbered = with_ids.join(offsets, ["path", "_block"])
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
-    # The text source drops a byte-order mark at the start of a file; line 1 keeps it as stored.
-    marked = [n for n, p in zip(names, paths) if starts_with_bom(spark, p)]
+    # Spark's text source drops a byte-order mark at the start of a file; line 1 keeps it as
+    # stored. Three bytes per file are read to know which files start with one.
+    files = [r.path for r in offsets.select("path").distinct().collect()]
+    marked = [n for n in files if starts_with_bom(spark, f"{root}/{n}")]
     raw = F.col("raw_line")
     if marked:
         raw = F.when((line_no == 1) & F.col("path").isin(marked), F.concat(F.lit("\ufeff"), raw)).otherwise(raw)
@@ -180,6 +166,23 @@ def split_large_files(spark: SparkSession, root: str, names: list[str], sizes: l
     )
 
 
+def relative_to(root: str) -> "F.Column":
+    """The scanned file's path relative to ``root`` (from the scan's metadata)."""
+    root_path = urlparse(root).path.rstrip("/")
+    return F.regexp_extract(F.col("_metadata.file_path"), re.escape(root_path) + "/(.*)$", 1)
+
+
+def split_large_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Lines of the given files read in parallel splits, with exact 1-based line numbers."""
+    text = spark.read.option("lineSep", "\n").text([f"{root}/{n}" for n in names])
+    lines = text.select(
+        relative_to(root).alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("raw_line"),
+    )
+    return number_lines_in_splits(spark, lines, root)
+
+
 def read_lake_lines(
     spark: SparkSession,
     lake_dir: str,
@@ -191,11 +194,10 @@ def read_lake_lines(
     (without its carriage return) and ``raw_line``. Raises when no file matches."""
     files = require_files(list_lake_files(spark, lake_dir, modified_after=modified_after), what)
     small = split_lines(files.where(F.col("length") <= whole_file_max_bytes))
-    large = files.where(F.col("length") > whole_file_max_bytes).select("path", "length").collect()
+    large = [r.path for r in files.where(F.col("length") > whole_file_max_bytes).select("path").collect()]
     if not large:
         return small
-    root = qualified_root(spark, lake_dir)
-    big = split_large_files(spark, root, [r.path for r in large], [r.length for r in large])
+    big = split_large_files(spark, qualified_root(spark, lake_dir), large)
     return small.unionByName(big)
 
 
