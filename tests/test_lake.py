@@ -315,3 +315,21 @@ def test_large_files_read_in_splits_keep_exact_line_numbers(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
         spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
     assert max(r[1] for r in whole if r[0] == "big.csv") == len(body) + 1
+
+
+def test_outputs_refuse_foreign_folders(spark, sf_small, tmp_dir):
+    from wellpanel.plans.storage import export_panel_by_year_job
+
+    foreign = f"{tmp_dir}/someone_elses"
+    write(f"{foreign}/keep.txt", ["not ours"])
+    with pytest.raises(FileExistsError):
+        export_panel_by_year_job(spark, sf_small, foreign)
+    assert os.path.exists(f"{foreign}/keep.txt")
+    ours = f"{tmp_dir}/export"
+    def counts(df):
+        return sorted(((r.Year is not None, r.Year or 0), r.n_rows) for r in df.collect())
+
+    first = counts(export_panel_by_year_job(spark, sf_small, ours))
+    again = counts(export_panel_by_year_job(spark, sf_small, ours))
+    assert first == again and sum(n for _, n in first) == read_raw_panel(spark, sf_small).count()
+    assert any(name.startswith("Year=") for name in os.listdir(ours))

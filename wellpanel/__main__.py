@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from wellpanel.plans import analytics, model_jobs, quality, series, stats, storage
+from wellpanel.sources.tables import claim_output, mark_output
 
 
 def _jobs() -> dict:
@@ -43,7 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"wellpanel-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.folder)
     if args.output:
+        claim_output(spark, args.output)
         result.write.mode("overwrite").parquet(args.output)
+        mark_output(spark, args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

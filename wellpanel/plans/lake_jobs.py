@@ -29,6 +29,8 @@ from wellpanel.sources.lake import (
 )
 from wellpanel.sources.tables import (
     DEFAULT_DATABASE,
+    claim_output,
+    mark_output,
     conform_raw,
     create_table,
     publish_table,
@@ -63,7 +65,9 @@ def bad_csv_rows(spark: SparkSession, lake_dir: str, listing: DataFrame, quarant
     return what was written."""
     bad = data_lines(parsed_csv_lines(spark, lake_dir)).where(~F.col("is_good"))
     rows = with_object_ids(bad.select("path", "line_no", "line"), listing)
+    claim_output(spark, quarantine_dir)
     rows.select("object_id", "path", "line_no", "line").write.mode("overwrite").parquet(quarantine_dir)
+    mark_output(spark, quarantine_dir)
     return spark.read.parquet(quarantine_dir)
 
 
@@ -268,5 +272,7 @@ def land_raw_files(spark: SparkSession, drop_dir: str, lake_dir: str, manifest_d
     names = spark.createDataFrame(files, "source string, file_name string")
     names = names.repartition(max(1, min(len(files) // 16 + 1, spark.sparkContext.defaultParallelism * 4)))
     landed = names.mapInArrow(_copy_files(lake_dir), "file_name string, length long")
+    claim_output(spark, manifest_dir)
     landed.write.mode("overwrite").parquet(manifest_dir)
+    mark_output(spark, manifest_dir)
     return spark.read.parquet(manifest_dir)

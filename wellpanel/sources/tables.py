@@ -64,6 +64,39 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+# Written into every folder this library replaces, so that a later run may replace it again.
+OWNER_MARKER = "_wellpanel_output"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Allow a job to replace ``path`` only when it is absent, empty, or an earlier output of
+    this library (it carries the owner marker). Any other folder is refused, so a wrong
+    argument never wipes data the library did not write."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        entries = fs.listStatus(hpath)
+        marker = spark._jvm.org.apache.hadoop.fs.Path(hpath, OWNER_MARKER)
+        if len(entries) > 0 and not fs.exists(marker):
+            raise FileExistsError(f"refusing to replace {path}: it was not written by this library")
+    elif fs.exists(hpath):
+        raise FileExistsError(f"refusing to replace {path}: it is a file")
+    return path
+
+
+def mark_output(spark: SparkSession, path: str) -> str:
+    """Record that ``path`` was written by this library."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(hpath, OWNER_MARKER), True).close()
+    return path
+
+
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
     """Create ``database`` if the catalog lacks it and return its name.
 
