@@ -24,9 +24,8 @@ the JVM.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
 import re
+from datetime import datetime, timedelta, timezone
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +39,7 @@ from wellpanel.sources.tables import scratch_root
 CSV_PATTERN = "*.csv"
 # Files up to this size are split into lines inside one task; larger ones are read in splits.
 WHOLE_FILE_MAX_BYTES = 64 * 1024 * 1024
-# Most split rows broadcast as a line-count table (about 100 bytes each).
+# Largest number of splits whose line-count table is broadcast (about 100 bytes per split).
 MAX_BROADCAST_SPLITS = 1_000_000
 
 # A double-quoted CSV field: quotes around any run of non-quote characters or doubled quotes.
@@ -123,13 +122,15 @@ def starts_with_bom(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     stream = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).open(hpath)
     try:
-        head = bytes((stream.read() & 0xFF) if i < 3 else 0 for i in range(3))
+        head = bytes(stream.read() & 0xFF for _ in range(3))
     finally:
         stream.close()
     return head == UTF8_BOM
 
 
-def number_lines_in_splits(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def number_lines_in_splits(
+    spark: SparkSession, lines: DataFrame, root: str, restore_bom: bool = True
+) -> DataFrame:
     """Give 1-based line numbers to lines read in splits.
 
     ``lines`` holds ``path`` (relative to ``root``), ``_block`` (the split's start offset) and
@@ -139,6 +140,10 @@ def number_lines_in_splits(spark: SparkSession, lines: DataFrame, root: str) ->
     Per split, the first id and the line count are aggregated map-side and checkpointed; a
     split's offset is the number of lines in the file's earlier splits. The offset table has
     one row per split and is broadcast after its rows are counted.
+
+    Spark's text source drops a byte-order mark at the start of a file. With
+    ``restore_bom`` line 1 gets it back, as stored; this reads three bytes of each file on
+    the driver, so callers that never use line 1's text turn it off.
     """
     scratch_root(spark)
     with_ids = lines.select("path", "_block", F.monotonically_increasing_id().alias("_id"), "raw_line")
@@ -151,11 +156,11 @@ def number_lines_in_splits(spark: SparkSession, lines: DataFrame, root: str) ->
         offsets = F.broadcast(offsets)
     numbered = with_ids.join(offsets, ["path", "_block"])
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
-    # Spark's text source drops a byte-order mark at the start of a file; line 1 keeps it as
-    # stored. Three bytes per file are read to know which files start with one.
-    files = [r.path for r in offsets.select("path").distinct().collect()]
-    marked = [n for n in files if starts_with_bom(spark, f"{root}/{n}")]
     raw = F.col("raw_line")
+    marked = []
+    if restore_bom:
+        files = [r.path for r in offsets.select("path").distinct().collect()]
+        marked = [n for n in files if starts_with_bom(spark, f"{root}/{n}")]
     if marked:
         raw = F.when((line_no == 1) & F.col("path").isin(marked), F.concat(F.lit("\ufeff"), raw)).otherwise(raw)
     return numbered.select(
@@ -186,7 +191,7 @@ def split_large_files(spark: SparkSession, root: str, names: list[str]) -> DataF
 def read_lake_lines(
     spark: SparkSession,
     lake_dir: str,
-    modified_after=None,
+    modified_after: datetime | None = None,
     what: str = ".csv file",
     whole_file_max_bytes: int = WHOLE_FILE_MAX_BYTES,
 ) -> DataFrame:
