@@ -74,6 +74,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def claim_output(spark: SparkSession, path: str) -> str:
     """Allow a job to replace ``path`` only when it is absent, empty, or an earlier output of
     this library (it carries the owner marker). Any other folder is refused, so a wrong
