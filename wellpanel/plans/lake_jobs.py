@@ -38,6 +38,7 @@ from wellpanel.sources.tables import (
 )
 
 DEFAULT_MAX_BAD = 10
+COPY_CHUNK_BYTES = 8 * 1024 * 1024
 RETENTION_DAYS = 365
 
 
@@ -243,14 +244,18 @@ def _copy_files(lake_dir: str):
             lengths = []
             for source, name in zip(sources, names):
                 source_fs, source_path = resolve(source)
-                with source_fs.open_input_stream(source_path) as src:
-                    data = src.read()
                 target = f"{target_root.rstrip('/')}/{name}"
-                parent = target.rsplit("/", 1)[0]
-                target_fs.create_dir(parent, recursive=True)
-                with target_fs.open_output_stream(target) as out:
-                    out.write(data)
-                lengths.append(len(data))
+                target_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                copied = 0
+                # Copy in bounded chunks so a very large file never sits whole in memory.
+                with source_fs.open_input_stream(source_path) as src, target_fs.open_output_stream(target) as out:
+                    while True:
+                        chunk = src.read(COPY_CHUNK_BYTES)
+                        if not chunk:
+                            break
+                        out.write(chunk)
+                        copied += len(chunk)
+                lengths.append(copied)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array(lengths, pa.int64())], names=["file_name", "length"]
             )
