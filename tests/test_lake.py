@@ -216,6 +216,9 @@ def test_duplicate_files_and_upsert(spark, tmp_dir):
     dups = {r.path: (r.first_object_id, r.n_copies) for r in lake_jobs.duplicate_lake_files(spark, lake, listing).collect()}
     ids = {r.path: r.object_id for r in listing.collect()}
     assert dups == {"one.csv": (ids["one.csv"], 2), "two.csv": (ids["one.csv"], 2)}
+    # Hashing every file on executors in chunks finds the same groups.
+    chunked = lake_jobs.duplicate_lake_files(spark, lake, listing, whole_file_max_bytes=0).collect()
+    assert {r.path: (r.first_object_id, r.n_copies) for r in chunked} == dups
     raw = spark.createDataFrame(EDGE_ROWS + [EDGE_ROWS[0]], read_raw_panel(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").schema)
     merged = lake_jobs.upsert_new_release(spark, raw, lake, listing, "lake_upsert_test")
     aland = merged.where((F.col("Country") == "Aland") & (F.col("Year") == 2015)).collect()

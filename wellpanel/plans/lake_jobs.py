@@ -20,9 +20,11 @@ from wellpanel.plans.model_jobs import rebuild_models
 from wellpanel.plans.storage import CLUSTER_COLUMNS, ROWS_PER_FILE, clustered, files_for
 from wellpanel.schema import RAW_NAMES
 from wellpanel.sources.lake import (
+    WHOLE_FILE_MAX_BYTES,
     data_lines,
     list_lake_files,
     parse_lines,
+    qualified_root,
     read_lake_lines,
     retention_cutoff,
     with_object_ids,
@@ -151,16 +153,57 @@ def load_live_files(
     return load_raw_panel(spark, lake_dir, database, max_bad, modified_after=retention_cutoff(as_of, days))
 
 
-def duplicate_lake_files(spark: SparkSession, lake_dir: str, listing: DataFrame) -> DataFrame:
+def _hash_files():
+    def digest(batches):
+        import hashlib
+
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            sources = batch.column("source").to_pylist()
+            digests = []
+            for source in sources:
+                if source.startswith("file:"):
+                    filesystem, path = pafs.LocalFileSystem(), source[len("file:"):].replace("///", "/")
+                else:
+                    filesystem, path = pafs.FileSystem.from_uri(source)
+                sha = hashlib.sha256()
+                with filesystem.open_input_stream(path) as src:
+                    while True:
+                        chunk = src.read(COPY_CHUNK_BYTES)
+                        if not chunk:
+                            break
+                        sha.update(chunk)
+                digests.append(sha.hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("length"), pa.array(digests, pa.string())],
+                names=["path", "length", "digest"],
+            )
+
+    return digest
+
+
+def duplicate_lake_files(
+    spark: SparkSession, lake_dir: str, listing: DataFrame, whole_file_max_bytes: int = WHOLE_FILE_MAX_BYTES
+) -> DataFrame:
     """Objects whose bytes equal another object's, with the group's earliest object and size.
 
-    Contents are compared by SHA-256 and length, computed where each file is read; only the
-    digests are shuffled.
+    Contents are compared by SHA-256 and length. Files up to ``whole_file_max_bytes`` are
+    hashed by the JVM where they are read; larger files are hashed on executors in bounded
+    chunks, so no file sits whole in memory. Only the digests are shuffled.
     """
     files = list_lake_files(spark, lake_dir, pattern=None).where(F.col("length") > 0)
-    digests = with_object_ids(
-        files.select("path", "length", F.sha2(F.col("content"), 256).alias("digest")), listing
+    small = files.where(F.col("length") <= whole_file_max_bytes).select(
+        "path", "length", F.sha2(F.col("content"), 256).alias("digest")
     )
+    large = [tuple(r) for r in files.where(F.col("length") > whole_file_max_bytes).select("path", "length").collect()]
+    hashed = small
+    if large:
+        root = qualified_root(spark, lake_dir)
+        todo = spark.createDataFrame([(f"{root}/{p}", p, n) for p, n in large], "source string, path string, length long")
+        todo = todo.repartition(max(1, min(len(large), spark.sparkContext.defaultParallelism)))
+        hashed = small.unionByName(todo.mapInArrow(_hash_files(), "path string, length long, digest string"))
+    digests = with_object_ids(hashed, listing)
     groups = digests.groupBy("digest", "length").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.min(F.struct("listed_at", "object_id")).alias("_first"),
