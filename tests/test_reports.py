@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_matches_sql
-from wellpanel.plans import analytics, analytics_sql, quality, quality_sql, series, stats, stats_sql
+from wellpanel.plans import analytics, analytics_sql, lake_jobs, lake_sql, quality, quality_sql, series, stats, stats_sql
 
 CASES = [
     (analytics.continent_real_gdp_trends_job, analytics_sql.CONTINENT_REAL_GDP_TRENDS_SQL),
@@ -33,6 +33,8 @@ CASES = [
     (quality.key_text_variants_job, quality_sql.KEY_TEXT_VARIANTS_SQL),
     (quality.column_profile_job, quality_sql.COLUMN_PROFILE_SQL),
     (quality.year_measure_coverage_job, quality_sql.YEAR_MEASURE_COVERAGE_SQL),
+    (quality.implausible_years_job, quality_sql.IMPLAUSIBLE_YEARS_SQL),
+    (lake_jobs.late_uploads_job, lake_sql.LATE_UPLOADS_SQL),
     (stats.happiness_inflation_correlation_job, stats_sql.HAPPINESS_INFLATION_CORRELATION_SQL),
     (stats.inflation_effect_by_continent_job, stats_sql.INFLATION_EFFECT_BY_CONTINENT_SQL),
 ]

@@ -140,6 +140,34 @@ def lake_retention(listing: DataFrame, as_of: datetime, days: int = RETENTION_DA
     )
 
 
+# Extract date written into an object's name, as _YYYYMMDD_.
+EXTRACT_DATE_PATTERN = r"_([0-9]{8})_"
+LATE_UPLOAD_DAYS = 7
+
+
+def late_uploads(listing: DataFrame, max_lag_days: int = LATE_UPLOAD_DAYS) -> DataFrame:
+    """Lake objects whose extract date (from the name) lies more than ``max_lag_days`` days
+    before the day they landed. Retention keys on the landing time, so such objects keep old
+    data live longer than its age suggests. Objects without a date in the name are skipped.
+    """
+    raw_date = F.regexp_extract(F.col("path"), EXTRACT_DATE_PATTERN, 1)
+    dated = listing.select(
+        "object_id", "path", "modified_at", F.to_date(F.nullif(raw_date, F.lit("")), "yyyyMMdd").alias("extract_date")
+    ).where(F.col("extract_date").isNotNull())
+    lag = F.datediff(F.to_date(F.col("modified_at")), F.col("extract_date"))
+    return dated.select(
+        "object_id", "path", "extract_date", "modified_at", lag.alias("lag_days")
+    ).where(F.col("lag_days") > max_lag_days)
+
+
+def late_uploads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late uploads among the objects of the store listing ``lake_objects``."""
+    from wellpanel.sources.tables import read_parquet_table
+
+    listing = read_parquet_table(spark, source_dir, "lake_objects").select("object_id", "path", "modified_at")
+    return late_uploads(listing)
+
+
 def load_live_files(
     spark: SparkSession,
     lake_dir: str,

@@ -154,6 +154,17 @@ def year_measure_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
+def implausible_years(raw: DataFrame, from_year: int = 2015, to_year: int = 2023) -> DataFrame:
+    """(Country, Year) keys whose year lies outside ``[from_year, to_year]``, with their row
+    count: mistyped years that would otherwise start or bridge a country's series."""
+    year = F.col("Year")
+    return (
+        raw.where(year.isNotNull() & ~year.between(from_year, to_year))
+        .groupBy("Country", "Year")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
 def sample_panel_rows(raw: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``; the same seed on the same
     stored input gives the same sample."""
@@ -192,6 +203,10 @@ def year_measure_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame
     return year_measure_coverage(read_raw_panel(spark, source_dir))
 
 
+def implausible_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return implausible_years(read_raw_panel(spark, source_dir))
+
+
 def sample_panel_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sample_panel_rows(read_raw_panel(spark, source_dir))
 

@@ -70,3 +70,9 @@ FROM happiness_index GROUP BY 1
 """
 
 
+
+IMPLAUSIBLE_YEARS_SQL = """
+SELECT Country, Year, count(*) AS n_rows FROM happiness_index
+WHERE Year IS NOT NULL AND Year NOT BETWEEN 2015 AND 2023
+GROUP BY 1, 2
+"""
