@@ -6,7 +6,9 @@ computes the same lag in bounded steps, with one scan and no join:
 
 1. collapse exact copies (a partial aggregation, so copies shrink map-side);
 2. split each ``(key, order)`` tie group into ``buckets`` hash sub-buckets and take the lag
-   inside each sub-bucket (one window, partitioned by key, order and sub-bucket);
+   inside each sub-bucket (one window, partitioned by key, order and sub-bucket). An
+   ordinary group has one row and uses one sub-bucket, so a large count costs nothing for
+   it, while a hot group of distinct rows spreads over up to ``buckets`` tasks;
 3. only the first and last entry of every sub-bucket go through a second window partitioned
    by key, which gives each sub-bucket's first entry the last entry of the sub-bucket before;
    per key that is at most two rows per sub-bucket;
@@ -29,7 +31,7 @@ def previous_values(
     key: str,
     order: str,
     values: list[str],
-    buckets: int = 64,
+    buckets: int = 65536,
     prefix: str = "prev_",
 ) -> DataFrame:
     """One row per input row: ``key``, ``order``, ``values``, then ``prefix + v`` for each value
