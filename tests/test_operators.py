@@ -98,3 +98,23 @@ def test_previous_values_with_small_chunks(spark):
         test_previous_values_chain_properties(spark)
     finally:
         copies.expand_copies.__defaults__ = (copies.COPIES, None, old)
+
+
+def test_rank_descending_in_value_ranges_matches_counting(spark):
+    rows = [r for r in _hot_rows() if r[2] is not None]
+    df = _frame(spark).where(F.col("Score").isNotNull())
+    out = rank_descending(
+        df, ["Country"], "Score", ["Country", "Year", "Score"], "rank", "n", hot_distinct=5, ranges=7
+    ).collect()
+    assert len(out) == len(rows)
+    by = defaultdict(list)
+    for r in rows:
+        by[r[0]].append(r[2])
+
+    def key(v):
+        return float("inf") if v != v else v
+
+    for r in out:
+        scores = by[r.Country]
+        assert r.n == len(scores)
+        assert r.rank == 1 + sum(1 for s in scores if key(s) > key(r.Score))
