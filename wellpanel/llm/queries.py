@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from wellpanel.llm.bpe_transducer import with_bpe
 from wellpanel.llm.decontamination import with_benchmark_hits
 from wellpanel.llm.host_rules import MEASURES, with_quality_verdicts
+from wellpanel.llm.id_files import read_ids, write_ids
 from wellpanel.llm.interleaved_shards import with_interleaved_shards
+from wellpanel.llm.language_scores import RESULTS, with_language_scores
+from wellpanel.llm.main_text import with_main_text
 from wellpanel.llm.simhash_groups import with_simhash_groups
 from wellpanel.llm.token_counts import with_token_counts
-from wellpanel.sources.tables import read_parquet_table
+from wellpanel.llm.toxicity import held_out, train_toxicity, with_toxicity
+from wellpanel.sources.tables import new_scratch_dir, read_parquet_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,6 +25,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def compressed_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's ids lie in a compressed file set of all documents, read back from it."""
+    path = new_scratch_dir(spark, "ids")
+    write_ids(read_parquet_table(spark, source_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return read_ids(spark, path, ids=False)
+
+
 def bpe_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
     docs = read_parquet_table(spark, source_dir, "documents")
@@ -44,12 +55,25 @@ def interleaved_shards_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
+def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from labels outside a held-out third."""
+    docs, labels = (read_parquet_table(spark, source_dir, t) for t in ("documents", "labels"))
+    out = held_out("doc_id", folds=3, fold=1)
+    scored = with_toxicity(docs, train_toxicity(docs, labels.where(~out)), keep=["doc_id"])
+    return scored.select("doc_id", out.alias("held_out"), "score", "predicted")
+
+
 def simhash_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     docs = read_parquet_table(spark, source_dir, "documents")
     return with_simhash_groups(docs, keep=["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 
+def main_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return with_main_text(read_parquet_table(spark, source_dir, "pages"), keep=["page_id", "url"])
+
+
 def quality_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures of each document and whether it stays, given its host's record."""
     docs = read_parquet_table(spark, source_dir, "documents")
@@ -57,6 +81,13 @@ def quality_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select("doc_id", *MEASURES, "base_failed", "kept")
 
 
+def language_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is under a model of the documents outside a held-out tenth."""
+    docs, out = read_parquet_table(spark, source_dir, "documents"), held_out("doc_id", folds=10, fold=0)
+    scored = with_language_scores(docs, ~out, keep=["doc_id"])
+    return scored.select("doc_id", out.alias("held_out"), *RESULTS)
+
+
 def benchmark_hits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document is copied from benchmark items, and from which."""
     docs, items = (read_parquet_table(spark, source_dir, t) for t in ("documents", "benchmark"))
