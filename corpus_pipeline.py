@@ -15,9 +15,16 @@ from wellpanel.llm.decontamination import with_benchmark_hits
 from wellpanel.llm.host_rules import with_quality_verdicts
 from wellpanel.llm.queries import tokenizer_file
 from wellpanel.llm.simhash_groups import with_simhash_groups
+from wellpanel.llm.toxicity import train_toxicity, with_toxicity
 from wellpanel.sources.tables import read_parquet_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A model trained on the labelled documents scores them all."""
+    labels = read_parquet_table(spark, sf_dir, "labels")
+    return with_toxicity(docs, train_toxicity(docs, labels)).where("predicted = 0").select(*docs.columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_quality_verdicts(docs).where("kept").select(*docs.columns)
 
@@ -38,6 +45,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("quality rules", drop_low_quality),
     ("SimHash near-dedup", keep_one_of_each_group),
     ("benchmark decontamination", drop_contaminated),
