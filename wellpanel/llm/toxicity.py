@@ -42,8 +42,10 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         words, index, sizes = _indexed(texts)
         text, start, size = word_windows(sizes)
-        # Every fourth text is kept from the network, to set the line by texts it hasn't seen.
-        own = np.arange(len(texts)) % 4 != 0
+        # Every fourth text of a label is kept from the network, to set the line by texts it hasn't seen.
+        own = np.ones(len(texts), bool)
+        for value in (0, 1):
+            own[np.flatnonzero(labels == value)[::4]] = False
         label, trained = labels[text], own[text]
         for _ in range(rounds):
             chosen = np.flatnonzero(trained)
