@@ -11,6 +11,8 @@ import os
 
 import duckdb
 
+from tests.plain_models import enriched_table
+
 TABLES = ["happiness_index", "lake_objects", "csv_lines"]
 
 
@@ -22,6 +24,8 @@ def duck(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if "enriched_panel" in sql:
+        con.register("enriched_panel", enriched_table(source_dir))
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(r) for r in cur.fetchall()]

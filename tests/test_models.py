@@ -16,6 +16,7 @@ from tests.edge_panel import (
     edge_panel,
 )
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, pick, spark_rows
+from tests.plain_models import enriched_rows, profile_rows, ratio_rows
 from wellpanel.plans import model_jobs, model_sql
 from wellpanel.plans.models import (
     continent_trends,
@@ -107,10 +108,7 @@ def test_duplicate_rows_count_twice(spark):
     "name,build,sql",
     [
         ("stg_happiness", lambda raw: stage(raw), model_sql.STG_HAPPINESS_SQL),
-        ("happiness_index_inflation", lambda raw: enrich(stage(raw)), model_sql.HAPPINESS_INDEX_INFLATION_SQL),
         ("continent_annual_trends", lambda raw: continent_trends(enrich(stage(raw))), model_sql.CONTINENT_ANNUAL_TRENDS_SQL),
-        ("happiness_inflation_analysis", lambda raw: ratio_analysis(enrich(stage(raw))), model_sql.HAPPINESS_INFLATION_ANALYSIS_SQL),
-        ("multi_year_averages", lambda raw: country_profile(enrich(stage(raw))), model_sql.MULTI_YEAR_AVERAGES_SQL),
     ],
 )
 def test_models_match_check_sql(spark, request, folder, name, build, sql):
@@ -118,6 +116,21 @@ def test_models_match_check_sql(spark, request, folder, name, build, sql):
     assert_matches_sql(build(read_raw_panel(spark, source)), source, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("build,plain", [(lambda h: h, enriched_rows), (ratio_analysis, ratio_rows), (country_profile, profile_rows)])
+def test_models_match_plain_python(spark, request, folder, build, plain):
+    source = request.getfixturevalue(folder)
+    _, rows = spark_rows(build(enrich(stage(read_raw_panel(spark, source)))))
+    assert_same_rows(rows, plain(source), rel=1e-7)
+
+
+def test_a_deflator_of_minus_100_fails_rows_that_later_steps_drop(spark, tmp_dir):
+    bad = ("Zed", 2015, N, N, N, N, N, -100.0, "North", N, 1.0, 1.0, 1.0, 0.5, 0.25, 0.125)  # no score
+    edge_panel(spark, [bad]).write.parquet(f"{tmp_dir}/happiness_index.parquet")
+    with pytest.raises(ValueError, match="deflator"):
+        model_jobs.enriched_panel(spark, tmp_dir)
+
+
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 def test_previous_rows_match_plain_lag_where_keys_are_unique(spark, request, folder):
     """Where (Country, Year) is unique within a country the previous row is fully determined,
@@ -129,7 +142,7 @@ def test_previous_rows_match_plain_lag_where_keys_are_unique(spark, request, fol
     ecols, erows = duck(
         source,
         f"""
-        WITH h AS ({model_sql.HAPPINESS_INDEX_INFLATION_SQL}),
+        WITH h AS (SELECT * FROM enriched_panel),
         clean AS (
           SELECT Country FROM h GROUP BY Country
           HAVING count(*) = count(DISTINCT coalesce(CAST(Year AS VARCHAR), 'null'))

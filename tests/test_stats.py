@@ -107,10 +107,15 @@ def test_top_moves_by_counting(spark, sf_mid):
 
 
 def test_sample_law_and_reproducibility(spark, sf_mid):
-    raw = read_raw_panel(spark, sf_mid)
+    raw = spark.read.parquet(f"{sf_mid}/happiness_index.parquet")
     n = raw.count()
     a = quality.sample_panel_rows(raw, 0.2, 7)
-    b = quality.sample_panel_rows(read_raw_panel(spark, sf_mid), 0.2, 7)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    expected = sorted(map(str, a.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    b = quality.sample_panel_rows(spark.read.parquet(f"{sf_mid}/happiness_index.parquet"), 0.2, 7)
+    assert sorted(map(str, b.collect())) == expected
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     k = a.count()
     assert abs(k - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8) + 1
     assert a.exceptAll(b).count() == 0 and a.exceptAll(raw).count() == 0

@@ -95,6 +95,8 @@ def top_score_changes_per_year(yoy: DataFrame, top: int = TOP_MOVES) -> DataFram
     )
     counts = moves.groupBy("Year", "direction", "_move").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("Year", "direction").orderBy(F.col("_move").desc())
+    # At most this many distinct moves can make the cut, and Spark drops the rest before it shuffles.
+    counts = counts.withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= top)
     above = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranks = counts.select("Year", "direction", "_move", (above + 1).cast("long").alias("change_rank"))
     ranks = broadcast_if_small(ranks.where(F.col("change_rank") <= top))

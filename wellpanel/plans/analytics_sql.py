@@ -1,15 +1,14 @@
-"""Check SQL (DuckDB dialect) for the analytical and series jobs, over ``happiness_index``."""
+"""Check SQL (DuckDB dialect) for the analytical and series jobs, over ``happiness_index``
+and ``enriched_panel``, the panel with mean inflation and real GDP."""
 
 from wellpanel.plans.model_sql import (
     HAPPINESS_BAND_SQL,
-    HAPPINESS_INDEX_INFLATION_SQL,
     INFLATION_BAND_SQL,
-    MULTI_YEAR_AVERAGES_SQL,
     CONTINENT_ANNUAL_TRENDS_SQL,
     _band,
 )
 
-H = f"WITH h AS ({HAPPINESS_INDEX_INFLATION_SQL})"
+H = "WITH h AS (SELECT * FROM enriched_panel)"
 
 CONTINENT_REAL_GDP_TRENDS_SQL = f"""{H}
 SELECT Continent, Year, avg(Real_GDP_per_capita) AS avg_real_gdp, avg(GDP_per_capita) AS avg_nominal_gdp,
@@ -27,9 +26,10 @@ a AS (
 SELECT *, {INFLATION_BAND_SQL} AS inflation_category, {HAPPINESS_BAND_SQL} AS happiness_category FROM a
 """
 
-CATEGORY_DISTRIBUTION_SQL = f"""
-WITH m AS ({MULTI_YEAR_AVERAGES_SQL})
-SELECT Continent, inflation_category, happiness_category, count(*) AS n_profiles FROM m GROUP BY 1, 2, 3
+CATEGORY_DISTRIBUTION_SQL = f"""{H},
+m AS (SELECT Country, Continent, avg(Score) AS avg_happiness_score, avg(Avg_inflation) AS avg_inflation FROM h GROUP BY 1, 2)
+SELECT Continent, {INFLATION_BAND_SQL} AS inflation_category, {HAPPINESS_BAND_SQL} AS happiness_category,
+  count(*) AS n_profiles FROM m GROUP BY 1, 2, 3
 """
 
 LATEST_YEAR_PER_COUNTRY_SQL = f"""{H}

@@ -150,11 +150,13 @@ def late_uploads(listing: DataFrame, max_lag_days: int = LATE_UPLOAD_DAYS) -> Da
     before the day they landed. Retention keys on the landing time, so such objects keep old
     data live longer than its age suggests. Objects without a date in the name are skipped.
     """
-    raw_date = F.regexp_extract(F.col("path"), EXTRACT_DATE_PATTERN, 1)
+    # Digits that are no date give NULL, like a name without one.
+    raw_date = F.regexp_replace(F.regexp_extract("path", EXTRACT_DATE_PATTERN, 1), "^(....)(..)(..)$", "$1-$2-$3")
+    landed = F.to_date(F.to_utc_timestamp("modified_at", F.current_timezone()))
     dated = listing.select(
-        "object_id", "path", "modified_at", F.to_date(F.nullif(raw_date, F.lit("")), "yyyyMMdd").alias("extract_date")
+        "object_id", "path", "modified_at", raw_date.try_cast("date").alias("extract_date"), landed.alias("_landed")
     ).where(F.col("extract_date").isNotNull())
-    lag = F.datediff(F.to_date(F.col("modified_at")), F.col("extract_date"))
+    lag = F.datediff("_landed", "extract_date")
     return dated.select(
         "object_id", "path", "extract_date", "modified_at", lag.alias("lag_days")
     ).where(F.col("lag_days") > max_lag_days)

@@ -3,7 +3,7 @@
 LATE_UPLOADS_SQL = """
 WITH d AS (
   SELECT object_id, path, modified_at,
-    CAST(strptime(regexp_extract(path, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS extract_date
+    CAST(try_strptime(regexp_extract(path, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS extract_date
   FROM lake_objects WHERE regexp_extract(path, '_([0-9]{8})_', 1) <> ''
 )
 SELECT object_id, path, extract_date, timezone('UTC', modified_at) AS modified_at,

@@ -37,8 +37,15 @@ DOWNSTREAM_MODELS = [
 
 
 def enriched_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """happiness_index_inflation computed from the raw table in ``source_dir`` (not stored)."""
-    return enrich(stage(read_raw_panel(spark, source_dir)))
+    """happiness_index_inflation computed from the raw table in ``source_dir`` (not stored).
+
+    Fails at once on a deflator of -100 with GDP. The guard in ``enrich`` alone would miss such a
+    row if a later filter drops it first.
+    """
+    staged = stage(read_raw_panel(spark, source_dir))
+    if staged.where("GDP_deflator = -100 AND GDP_per_Capita IS NOT NULL").limit(1).count():
+        raise ValueError("a deflator of -100 on a row with GDP: see deflation_guard_report")
+    return enrich(staged)
 
 
 def stg_happiness_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.schema import RAW_COLUMNS, RAW_NAMES
-from wellpanel.sources.tables import read_raw_panel
+from wellpanel.sources.tables import conform_raw, read_parquet_table, read_raw_panel
 
 KEY = ["Country", "Year"]
 
@@ -165,10 +165,14 @@ def implausible_years(raw: DataFrame, from_year: int = 2015, to_year: int = 2023
     )
 
 
-def sample_panel_rows(raw: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed on the same
-    stored input gives the same sample."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_panel_rows(stored: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Keep each row of a table read from files independently with probability ``fraction``.
+
+    The choice is a hash of the seed, the file's name and the row's place in it, so the same seed
+    on the same stored input gives the same sample however the files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return stored.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def key_quality_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,5 +212,5 @@ def implausible_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_panel_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sample_panel_rows(read_raw_panel(spark, source_dir))
+    return conform_raw(sample_panel_rows(read_parquet_table(spark, source_dir, "happiness_index")))
 

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta, timezone
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +42,8 @@ WHOLE_FILE_MAX_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_SPLITS = 1_000_000
 
 # A double-quoted CSV field: quotes around any run of non-quote characters or doubled quotes.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Possessive, so that a field's length doesn't deepen the matcher's stack.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 # Field 2 (the year): empty or an optional sign followed by digits.
 YEAR_PATTERN = r"^[+-]?[0-9]+$"
 # Number fields: a decimal number with optional spaces around it, or exactly one of the
@@ -86,6 +86,8 @@ def list_lake_files(
         reader = reader.option("modifiedAfter", utc.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
     files = reader.load(lake_dir)
     root = qualified_root(spark, lake_dir)
+    if pattern == CSV_PATTERN:
+        refuse_hidden_files(spark, root)
     rel = F.expr(f"substring(path, {len(root) + 2})")
     cols = [rel.alias("path"), F.col("modificationTime").alias("modified_at"), "length"]
     if with_content:
@@ -93,6 +95,19 @@ def list_lake_files(
     return files.select(*cols)
 
 
+def refuse_hidden_files(spark: SparkSession, root: str, levels: int = 6) -> None:
+    """Fail when a .csv name starts with ``_`` or ``.``, in up to so many levels of folders.
+
+    Spark's file sources skip such files, so a load would lose their rows without an error.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    for level in range(levels):
+        hidden = fs.globStatus(path(f"{root}{'/*' * level}/[_.]*.csv"))
+        if hidden is not None and len(hidden):
+            raise ValueError(f"{len(hidden)} .csv files would be skipped for their names, such as {hidden[0].getPath().getName()}")
+
+
 def require_files(files: DataFrame, what: str) -> DataFrame:
     """Fail when no file was found, since an empty load usually means a wrong folder."""
     if files.limit(1).count() == 0:
@@ -103,7 +118,7 @@ def require_files(files: DataFrame, what: str) -> DataFrame:
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file: ``path``, ``line_no`` (1-based), ``line`` without its
     line end or carriage return, and ``raw_line`` as stored."""
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.col("content").cast("string")  # invalid bytes stay as they are, as in files read in splits
     exploded = files.select("path", F.posexplode(F.split(text, "\n", -1)).alias("_pos", "raw_line"))
     return exploded.select(
         "path",
@@ -172,9 +187,11 @@ def number_lines_in_splits(
 
 
 def relative_to(root: str) -> "F.Column":
-    """The scanned file's path relative to ``root`` (from the scan's metadata)."""
-    root_path = urlparse(root).path.rstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), re.escape(root_path) + "/(.*)$", 1)
+    """The scanned file's path relative to ``root`` (from the scan's metadata, which writes
+    unusual characters as %XX; a plus sign stands for itself there)."""
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, re.escape(root_path) + "/(.*)$", 1)
 
 
 def split_large_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
@@ -213,7 +230,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line")
     n_fields = F.size(F.split(F.regexp_replace(text, QUOTED_FIELD, "Q"), ",", -1))
-    fields = F.from_csv(text, _TEXT_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
+    # Only lines of the right width are parsed: the parser stops at very wide ones.
+    fields = F.when(n_fields == 16, F.from_csv(text, _TEXT_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"}))
     # The parsed fields leave through a generator: the optimizer cannot push a later filter on
     # them below it, which would otherwise re-run from_csv once per referenced field.
     staged = lines.select("*", F.inline(F.array(F.struct(n_fields.alias("_n_fields"), fields.alias("_f")))))

@@ -9,6 +9,7 @@ atomic, so two refreshes of the same database must not run at the same time.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,15 +45,17 @@ def read_raw_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: the cluster's checkpoint folder.
 
-    Read from the session's ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a fresh temporary folder is created and set
-    as the checkpoint folder, so later ``checkpoint()`` calls use it too.
+    Read from the session's ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh temporary folder, which later ``checkpoint()``
+    calls use too; a cluster has to name one that its machines share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="wellpanel-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
