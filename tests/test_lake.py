@@ -336,3 +336,17 @@ def test_outputs_refuse_foreign_folders(spark, sf_small, tmp_dir):
     again = counts(export_panel_by_year_job(spark, sf_small, ours))
     assert first == again and sum(n for _, n in first) == read_raw_panel(spark, sf_small).count()
     assert any(name.startswith("Year=") for name in os.listdir(ours))
+
+
+def test_failed_export_keeps_the_earlier_one(spark, sf_small, tmp_dir):
+    from wellpanel.plans.model_jobs import enriched_panel
+    from wellpanel.plans.storage import export_panel_by_year, read_panel_export
+
+    target, panel = f"{tmp_dir}/export", enriched_panel(spark, sf_small)
+    export_panel_by_year(panel, target)
+    back = read_panel_export(spark, target).select(*panel.columns)
+    assert back.exceptAll(panel).isEmpty() and panel.exceptAll(back).isEmpty()
+    broken = panel.withColumn("Country", F.when(F.col("Year") == 2019, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("Country")))
+    with pytest.raises(Exception, match="made up for the test"):
+        export_panel_by_year(broken, target)
+    assert read_panel_export(spark, target).count() == panel.count()

@@ -31,12 +31,12 @@ from wellpanel.sources.lake import (
 )
 from wellpanel.sources.tables import (
     DEFAULT_DATABASE,
-    claim_output,
-    mark_output,
     conform_raw,
     create_table,
+    publish_folder,
     publish_table,
     qualified,
+    scratch_root,
 )
 
 DEFAULT_MAX_BAD = 10
@@ -68,9 +68,7 @@ def bad_csv_rows(spark: SparkSession, lake_dir: str, listing: DataFrame, quarant
     return what was written."""
     bad = data_lines(parsed_csv_lines(spark, lake_dir)).where(~F.col("is_good"))
     rows = with_object_ids(bad.select("path", "line_no", "line"), listing)
-    claim_output(spark, quarantine_dir)
-    rows.select("object_id", "path", "line_no", "line").write.mode("overwrite").parquet(quarantine_dir)
-    mark_output(spark, quarantine_dir)
+    publish_folder(rows.select("object_id", "path", "line_no", "line"), quarantine_dir)
     return spark.read.parquet(quarantine_dir)
 
 
@@ -233,7 +231,8 @@ def duplicate_lake_files(
         todo = spark.createDataFrame([(f"{root}/{p}", p, n) for p, n in large], "source string, path string, length long")
         todo = todo.repartition(max(1, min(len(large), spark.sparkContext.defaultParallelism)))
         hashed = small.unionByName(todo.mapInArrow(_hash_files(), "path string, length long, digest string"))
-    digests = with_object_ids(hashed, listing)
+    scratch_root(spark)
+    digests = with_object_ids(hashed, listing).checkpoint()  # both sides of the join below read them
     groups = digests.groupBy("digest", "length").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.min(F.struct("listed_at", "object_id")).alias("_first"),
@@ -350,7 +349,5 @@ def land_raw_files(spark: SparkSession, drop_dir: str, lake_dir: str, manifest_d
     names = spark.createDataFrame(files, "source string, file_name string")
     names = names.repartition(max(1, min(len(files) // 16 + 1, spark.sparkContext.defaultParallelism * 4)))
     landed = names.mapInArrow(_copy_files(lake_dir), "file_name string, length long")
-    claim_output(spark, manifest_dir)
-    landed.write.mode("overwrite").parquet(manifest_dir)
-    mark_output(spark, manifest_dir)
+    publish_folder(landed, manifest_dir)
     return spark.read.parquet(manifest_dir)

@@ -106,6 +106,28 @@ def mark_output(spark: SparkSession, path: str) -> str:
     return path
 
 
+def publish_folder(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Store ``df`` as the Parquet folder ``path``, where only an earlier output may lie.
+
+    The rows are written beside it first, so a failed job leaves the earlier output as it was.
+    Afterwards that output is moved aside to ``<path>__replaced_<id>``; nothing is deleted.
+    """
+    spark = df.sparkSession
+    run, base = uuid.uuid4().hex[:12], claim_output(spark, path).rstrip("/")
+    staging = f"{base}__staging_{run}"
+    df.write.partitionBy(*partition_by).parquet(staging)
+    mark_output(spark, staging)
+    if path_exists(spark, base):
+        _move(spark, base, f"{base}__replaced_{run}")
+    _move(spark, staging, base)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _fs_path(spark, source)
+    if not fs.rename(hpath, _fs_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
     """Create ``database`` if the catalog lacks it and return its name.
 
