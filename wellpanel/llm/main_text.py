@@ -29,14 +29,17 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no main text, and words of a class, id or role that say so.
-ASIDE = frozenset("nav header footer aside form menu dialog button select figure head".split())
-NAMES = re.compile(
-    r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*?)(?<![a-z])"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notices?|pagination|popup|promo\w*|recommended|related|repl(?:y|ies)|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
-    re.I,
+#: Elements that hold no main text, and whole names (of a class, id, role or label) that say so.
+ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
+NAMES = frozenset(
+    """ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo promos promotion recommended related reply replies responses
+    share sharing sidebar social sponsor sponsored sponsors subscribe toolbar widget ad-banner ad-container ad-slot ad-wrapper comment-list comments-area
+    comments-section cookie-banner cookie-bar cookie-consent cookie-notice disqus_thread main-menu main-nav main-navigation nav-links newsletter-signup page-footer
+    page-header related-articles related-links related-posts related-stories share-bar share-buttons share-links side-bar site-footer site-header site-nav
+    site-navigation social-icons social-links social-media social-share top-nav""".split()
 )
+NAMED = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>\"']+))", re.I)
 MAIN = frozenset({"article", "main"})
 #: A paragraph or list item that isn't closed ends where one of these begins.
 ENDS_ITSELF = {"p": None, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}}
@@ -55,7 +58,11 @@ def with_main_text(df: DataFrame, page: str = "html", keep: list[str] | None = N
 
 
 def main_text(page: str) -> str:
-    lines, inside = page_lines(page)
+    lines, inside, around = page_lines(page)
+    if around and not inside.any():  # the article may lie in what looks like an aside
+        shown = page_lines(page, around)
+        if sum(map(len, shown[0])) > 2 * sum(map(len, lines)):
+            lines, inside, _ = shown
     length = np.array([len(x) for x in lines], np.int64)
     if inside.any():  # the page marks its article, so nothing outside counts
         length[~inside] = 0
@@ -68,21 +75,24 @@ def main_text(page: str) -> str:
     return "\n\n".join(x for x, n in zip(lines[first:last], length[first:last], strict=True) if n)
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray]:
-    """The page's blocks as lines, empty where they hold no main text, and whether each lies in
-    an element that marks the article."""
+def page_lines(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[str], np.ndarray, frozenset[int]]:
+    """The page's blocks as lines, empty where they hold no main text; whether each lies in an
+    element that marks the article; and where asides begin that hold such an element, or forms that
+    hold a main heading. Asides that begin at one of shown count as text."""
     lines, inside, parts = [], [], []
     open_tags: list[str] = []
-    hidden = main = 0  # the depth at which an aside began, and articles that are open
-    at = 0
+    asides: list[tuple[int, int]] = []  # the depth and start of those that are open
+    around: set[int] = set()
+    main = at = 0  # main counts the open elements that mark the article
 
     def end_line() -> None:
-        lines.append(" ".join(html.unescape("".join(parts)).split()))
-        inside.append(main > 0)
+        text = " ".join(html.unescape("".join(parts)).split())
+        lines.append(text)
+        inside.append(main > 0 and text != "")
         parts.clear()
 
     for tag in TAG.finditer(page):
-        if not hidden:
+        if not asides:
             parts.append(page[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -105,12 +115,23 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
                 open_tags.pop()
             open_tags.append(name)
             main += name in MAIN
-            if not hidden and (name in ASIDE or (name not in {"html", "body", *MAIN} and NAMES.search(tag[4]))):
-                hidden = len(open_tags)
-                continue
-        if hidden > len(open_tags):
-            hidden = 0
-    if not hidden:
+            if name in MAIN or (name == "h1" and all(open_tags[depth - 1] == "form" for depth, _ in asides)):
+                around.update(start for _, start in asides)
+            if tag.start() not in shown and is_aside(name, tag[4], main > 0):
+                asides.append((len(open_tags), tag.start()))
+        while asides and asides[-1][0] > len(open_tags):
+            asides.pop()
+    if not asides:
         parts.append(page[at:])
     end_line()
-    return lines, np.array(inside, bool)
+    return lines, np.array(inside, bool), frozenset(around)
+
+
+def is_aside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element holds no main text; an article's own header belongs to it."""
+    found = {name} & ASIDE
+    if name not in {"html", "body", *MAIN}:
+        for attribute, *values in NAMED.findall(attributes):
+            value = "".join(values).lower()
+            found |= NAMES.intersection([value.strip()] if attribute.lower() == "aria-label" else value.split())
+    return bool(found - {"header"} if in_article else found)
