@@ -1,30 +1,32 @@
-"""The main text of web pages by the distribution of text over lines.
+"""The main text of web pages by the distribution of text over blocks.
 
-Markup is stripped first: every block of a page becomes a line, and blocks that are menus,
-notices, adverts, forms or the like are empty lines. Article text shows as a rise in the sum of
-text lengths over a few neighbouring lines. The text between the first line where that sum
-surges and the line where it has dived for good is kept.
+Markup is stripped first. Blocks that are menus, notices, adverts, forms or the like are left out,
+and where a page marks its article, so is all that lies outside. Main text shows as a rise in the
+sum of text lengths over a few neighbouring blocks. The text from the first block where that sum
+surges to the last one before it has dived for good is kept, with the blocks next to it that belong
+to it: those of the same marked article, or else headings, paragraphs and list items.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from wellpanel.llm.texts import with_text_columns
 
-#: Lines whose lengths are summed, and the characters at which text surges.
-LINES, SURGE = 3, 80
+#: Blocks whose lengths are summed, and the characters at which text surges.
+BLOCKS, SURGE = 3, 80
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.I | re.S,
 )
-#: Elements that stay within a line.
+#: Elements that stay within a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -41,6 +43,8 @@ NAMES = frozenset(
 )
 NAMED = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>\"']+))", re.I)
 MAIN = frozenset({"article", "main"})
+#: Elements that hold running text, unless it is all links.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre td th caption figcaption".split())
 #: A paragraph or list item that isn't closed ends where one of these begins.
 ENDS_ITSELF = {"p": None, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}}
 
@@ -57,43 +61,59 @@ def with_main_text(df: DataFrame, page: str = "html", keep: list[str] | None = N
     return with_text_columns(df, page, {"text": "string", "n_chars": "long"}, compute, keep)
 
 
-def main_text(page: str) -> str:
-    lines, inside, around = page_lines(page)
-    if around and not inside.any():  # the article may lie in what looks like an aside
-        shown = page_lines(page, around)
-        if sum(map(len, shown[0])) > 2 * sum(map(len, lines)):
-            lines, inside, _ = shown
-    length = np.array([len(x) for x in lines], np.int64)
-    if inside.any():  # the page marks its article, so nothing outside counts
-        length[~inside] = 0
-    around = np.convolve(length, np.ones(LINES, np.int64)) if len(length) else length
-    surge = min(SURGE, around.max(initial=0))
-    if not surge:
-        return ""
-    high = np.flatnonzero(around >= surge)
-    first, last = (0, len(lines)) if inside.any() else (max(high[0] - LINES + 1, 0), high[-1] + 1)
-    return "\n\n".join(x for x, n in zip(lines[first:last], length[first:last], strict=True) if n)
+class Block(NamedTuple):
+    text: str
+    article: int  # the number of the marked element it lies in, or 0
+    prose: bool
 
 
-def page_lines(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[str], np.ndarray, frozenset[int]]:
-    """The page's blocks as lines, empty where they hold no main text; whether each lies in an
-    element that marks the article; and where asides begin that hold such an element, or forms that
-    hold a main heading. Asides that begin at one of shown count as text."""
-    lines, inside, parts = [], [], []
+def main_text(page: str) -> str:
+    blocks, around = page_blocks(page)
+    if around and not any(b.article for b in blocks):  # the article may lie in what looks like an aside
+        shown, _ = page_blocks(page, around)
+        if sum(len(b.text) for b in shown) > 2 * sum(len(b.text) for b in blocks):
+            blocks = shown
+    blocks = [b for b in blocks if b.article] or blocks
+    if not blocks:
+        return ""
+    sums = np.convolve([len(b.text) for b in blocks], np.ones(BLOCKS, np.int64))
+    high = np.flatnonzero(sums >= min(SURGE, sums.max()))
+    first, last = max(high[0] - BLOCKS + 1, 0), min(high[-1], len(blocks) - 1)
+    belongs = lambda block, beside: block.article == beside.article if block.article else block.prose
+    while first and belongs(blocks[first - 1], blocks[first]):
+        first -= 1
+    while last + 1 < len(blocks) and belongs(blocks[last + 1], blocks[last]):
+        last += 1
+    return "\n\n".join(b.text for b in blocks[first : last + 1])
+
+
+def page_blocks(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[Block], frozenset[int]]:
+    """The page's blocks that hold text and are no asides, and where asides begin that hold a marked
+    article, or forms that hold a main heading. Asides that begin at one of shown count as text."""
+    blocks, parts = [], []
     open_tags: list[str] = []
     asides: list[tuple[int, int]] = []  # the depth and start of those that are open
     around: set[int] = set()
-    main = at = 0  # main counts the open elements that mark the article
+    main = links = articles = at = 0  # main and links count open elements
+    plain = False  # whether the block has words outside links
 
-    def end_line() -> None:
+    def add(text: str) -> None:
+        nonlocal plain
+        if not asides:
+            parts.append(text)
+            plain = plain or (not links and any(map(str.isalnum, text)))
+
+    def end_block() -> None:
+        nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
-        lines.append(text)
-        inside.append(main > 0 and text != "")
+        if text:
+            element = next((t for t in reversed(open_tags) if t not in INLINE), "")
+            blocks.append(Block(text, articles if main else 0, plain and element in PROSE))
         parts.clear()
+        plain = False
 
     for tag in TAG.finditer(page):
-        if not asides:
-            parts.append(page[at : tag.start()])
+        add(page[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -103,28 +123,31 @@ def page_lines(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[str
         if name in VOID and name != "hr":
             continue
         if name not in INLINE:
-            end_line()
+            end_block()
         if tag[2]:
             if name in open_tags:
-                while (closed := open_tags.pop()) != name:
+                closed = ""
+                while closed != name:
+                    closed = open_tags.pop()
                     main -= closed in MAIN
-                main -= name in MAIN
+                    links -= closed == "a"
         elif name != "hr" and not tag[4].endswith("/"):
             last = open_tags[-1] if open_tags else ""
             if last in ENDS_ITSELF and name not in INLINE and name in (ENDS_ITSELF[last] or {name}):
                 open_tags.pop()
             open_tags.append(name)
+            articles += name in MAIN and not main
             main += name in MAIN
+            links += name == "a"
             if name in MAIN or (name == "h1" and all(open_tags[depth - 1] == "form" for depth, _ in asides)):
                 around.update(start for _, start in asides)
             if tag.start() not in shown and is_aside(name, tag[4], main > 0):
                 asides.append((len(open_tags), tag.start()))
         while asides and asides[-1][0] > len(open_tags):
             asides.pop()
-    if not asides:
-        parts.append(page[at:])
-    end_line()
-    return lines, np.array(inside, bool), frozenset(around)
+    add(page[at:])
+    end_block()
+    return blocks, frozenset(around)
 
 
 def is_aside(name: str, attributes: str, in_article: bool) -> bool:
