@@ -13,7 +13,7 @@ import duckdb
 
 from tests.plain_models import enriched_table
 
-TABLES = ["happiness_index", "lake_objects", "csv_lines"]
+TABLES = ["happiness_index", "lake_objects", "csv_lines", "documents"]
 
 
 def duck(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
