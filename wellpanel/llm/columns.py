@@ -75,6 +75,19 @@ def broadcast_if_bounded(df: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def joined_to_groups(rows: DataFrame, groups: DataFrame, on: str, size: str, total: int) -> DataFrame:
+    """rows with the columns of their group, of which groups has one row each; size is the column
+    with a group's number of rows, total the number of all rows.
+
+    The few groups with over a thousandth of all rows are broadcast. Only rows of other groups are
+    shuffled, so that no task gets many rows of one group.
+    """
+    large = F.col(size) > total / 1000
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(F.broadcast(groups.where(large).select(on)), on, "left_anti")
+    return rows.join(hot, on).unionByName(rest.join(groups.where(~large), on))
+
+
 def numbered(df: DataFrame, *order: Column | str) -> DataFrame:
     """df with place, the gapless number of each row in the given order, from 0.
 

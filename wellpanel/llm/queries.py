@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from wellpanel.llm.bpe_transducer import with_bpe
 from wellpanel.llm.decontamination import with_benchmark_hits
+from wellpanel.llm.exact_copies import with_exact_groups
 from wellpanel.llm.host_rules import MEASURES, with_quality_verdicts
 from wellpanel.llm.id_files import read_ids, write_ids
 from wellpanel.llm.interleaved_shards import with_interleaved_shards
 from wellpanel.llm.language_scores import RESULTS, with_language_scores
 from wellpanel.llm.main_text import with_main_text
+from wellpanel.llm.phrases import collocations
 from wellpanel.llm.simhash_groups import with_simhash_groups
 from wellpanel.llm.token_counts import with_token_counts
 from wellpanel.llm.toxicity import held_out, train_toxicity, with_toxicity
+from wellpanel.llm.whitening import with_whitening
 from wellpanel.sources.tables import new_scratch_dir, read_parquet_table
 
 
@@ -94,3 +97,27 @@ def benchmark_hits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     found = with_benchmark_hits(docs, items, keep=["doc_id"])
     digest = F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+
+
+def exact_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which document stays of those with equal texts."""
+    return with_exact_groups(read_parquet_table(spark, source_dir, "documents"), keep=["doc_id"])
+
+
+def collocations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations(read_parquet_table(spark, source_dir, "documents"))
+
+
+def whitened_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the first 32 principal components of all, a row for each component.
+
+    deviation is NULL where it exceeds a long, which takes tens of millions of vectors.
+    """
+    rows, fit = with_whitening(read_parquet_table(spark, source_dir, "embeddings"), keep=["vec_id"])
+    each = rows.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), F.col("deviation").try_cast("long").alias("deviation"))
+    explained = F.array(*map(F.lit, fit.explained)).cast("array<double>")
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
