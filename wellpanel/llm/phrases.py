@@ -30,7 +30,6 @@ from wellpanel.llm.texts import groups
 ENDS = b".,;:!?\n\v\f\r"
 _END = b"\xff"  # occurs in no UTF-8 text
 _FOLD = bytes.maketrans(ENDS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", _END * len(ENDS) + b"abcdefghijklmnopqrstuvwxyz")
-_COUNTS = "lang string, size int, phrase string, code long, expected boolean, count long"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,46 +93,61 @@ def _top(phrases: DataFrame, top: int) -> DataFrame:
 
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int, sample: float) -> DataFrame:
-    """(lang, size, phrase, code, expected, count) of all phrases of 1 to longest words that occur
+    """(lang, phrase, count, size, code, expected) of all phrases of 1 to longest words that occur
     at least min_count times in texts (lang, text), and of each language's words as size 0."""
-    sampled = _counted(texts.sample(sample, seed=1), longest - 1, []).where("size > 0").groupBy("code").agg(F.sum("count").alias("count"))
-    proposed = checkpointed(sampled.where(F.col("count") >= int(min_count * sample / 2)).select("code"))
+    # What is twice as frequent as it has to be is likely seen often enough; the border finds the rest.
+    proposed = _counted(texts.sample(sample, seed=1), longest - 1, [], max(2, int(2 * min_count * sample)))
     filters: list[Broadcast] = []
     found = None
     while True:
-        filters.append(texts.sparkSession.sparkContext.broadcast(hash_filter(proposed, proposed.count())))
-        counted = _counted(texts, longest, filters).groupBy("lang", "size", "phrase").agg(
-            F.first("code").alias("code"), F.first("expected").alias("expected"), F.sum("count").alias("count")
-        )
-        counted = checkpointed(counted.where((F.col("count") >= min_count) | (F.col("size") == 0)))
-        found = counted if found is None else found.unionByName(counted)
+        codes = proposed.where(F.col("size").between(1, longest - 1)).select("code")
+        filters.append(texts.sparkSession.sparkContext.broadcast(hash_filter(codes, codes.count())))
+        counted = _counted(texts, longest, filters, min_count)
+        found = proposed = counted if found is None else found.unionByName(counted)
         if not counted.where("NOT expected").limit(1).count():
             return found
-        proposed = found.where(F.col("size").between(1, longest - 1)).select("code")
 
 
-def _counted(texts: DataFrame, longest: int, filters: list[Broadcast]) -> DataFrame:
-    """How often groups of texts have the phrases that the last filter allows and none before it."""
+def _counted(texts: DataFrame, longest: int, filters: list[Broadcast], min_count: int) -> DataFrame:
+    """The frequent ones of the phrases that the last filter allows and none before it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [f.value for f in filters]
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
                 chosen = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 for group in groups([t for t in chosen.to_pylist() if t]):
-                    for size, phrases, codes, expected, counts in phrase_counts(group, lang, longest, known):
-                        columns = [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(size, pa.int32()), len(counts)), phrases, codes.view(np.int64), expected, counts]
-                        yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["lang", "size", "phrase", "code", "expected", "count"])
+                    for phrases, counts in phrase_counts(group, lang, longest, known):
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), phrases, pa.array(counts)], names=["lang", "phrase", "count"])
 
-    return texts.mapInArrow(run, _COUNTS)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [p.encode().split() for p in batch.column(1).to_pylist()]
+            codes = np.array([phrase_code(w, lang) for w, lang in zip(words, batch.column(0).to_pylist(), strict=True)], np.uint64)
+            sizes = np.array([*map(len, words)], np.int32)
+            expected = filters[-1].value.holds(codes) | (sizes == 0) | (sizes == longest) if filters else np.ones(len(codes), bool)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (sizes, codes.view(np.int64), expected))], names=["lang", "phrase", "count", "size", "code", "expected"])
+
+    # Groups of texts are large, so few phrases recur within a task: they are shuffled as they are.
+    counts = texts.mapInArrow(count, "lang string, phrase string, count long").repartition("lang", "phrase")
+    frequent = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
+    return checkpointed(frequent.mapInArrow(describe, "lang string, phrase string, count long, size int, code long, expected boolean"))
+
+
+def phrase_code(words: list[bytes], lang: str) -> int:
+    """A hash of a phrase that phrase_counts finds for all places of a text at once."""
+    seed, code = xxhash.xxh32_intdigest(lang.encode()), 0
+    for word in words:
+        code = (code * int(_MIX) + xxhash.xxh64_intdigest(word, seed)) % (1 << 64)
+    return code
 
 
-def phrase_counts(texts: list[str], lang: str, longest: int, filters: list[HashFilter]) -> Iterator[tuple]:
-    """(size, phrases, codes, expected, counts) for every size of phrases.
+def phrase_counts(texts: list[str], lang: str, longest: int, filters: list[HashFilter]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Phrases and how often the texts have them, for one size of phrases after the other.
 
-    The last filter holds the codes of the phrases that are thought frequent; expected tells
-    whether a phrase is one of them. Phrases that an earlier filter allowed have been counted. Without a filter,
-    all phrases are allowed. The first pass also counts the words, each alone and as size 0.
+    A phrase is allowed by a filter that holds the codes of its longest two parts. Those that a
+    filter before the last one allowed have been counted. Without a filter, all are allowed. The first
+    pass also counts the words, each alone and all as the empty phrase.
     """
     index = {_END: 0}
     number = index.setdefault
@@ -147,8 +161,8 @@ def phrase_counts(texts: list[str], lang: str, longest: int, filters: list[HashF
     holds = [f.holds(word_codes) for f in filters] or [np.ones(len(index), bool)]
     if len(filters) < 2:
         counts = np.bincount(ids, minlength=len(index))
-        yield 0, pa.array([""]), np.zeros(1, np.uint64), np.ones(1, bool), counts[1:].sum(keepdims=True)
-        yield 1, names[1:], word_codes[1:], holds[-1][1:], counts[1:]
+        yield pa.array([""]), counts[1:].sum(keepdims=True)
+        yield names[1:], counts[1:]
 
     word = ids > 0
     codes, inside, allowed = word_codes[ids], word, [h[ids] & word for h in holds]
@@ -168,5 +182,4 @@ def phrase_counts(texts: list[str], lang: str, longest: int, filters: list[HashF
             same = same * len(index) + ids[at + i]
         _, first, counts = np.unique(same, return_index=True, return_counts=True)
         first = at[first]
-        phrases = pc.binary_join_element_wise(*(names.take(pa.array(ids[first + i])) for i in range(size)), " ")
-        yield size, phrases, codes[first], allowed[-1][first] if size < longest else np.ones(len(first), bool), counts
+        yield pc.binary_join_element_wise(*(names.take(pa.array(ids[first + i])) for i in range(size)), " "), counts
