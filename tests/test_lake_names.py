@@ -6,6 +6,7 @@ import pytest
 
 from wellpanel.plans import lake_jobs
 from wellpanel.sources.lake import parse_lines, read_lake_lines
+from wellpanel.streaming.jobs import stream_lake_ingest
 
 ROW = "Aland,2020,1,1,1,1,1,1,North,5.5,1,1,1,1,1,1"
 
@@ -25,14 +26,30 @@ def test_names_and_lines_lose_nothing(spark, tmp_dir, whole_file_max_bytes):
     assert good == sorted((n, i) for n in names for i in (2, 4, 5))
 
 
-@pytest.mark.parametrize("name", ["_under.csv", ".dot.csv"])
-def test_files_that_spark_would_skip_are_refused(spark, tmp_dir, name):
-    os.makedirs(f"{tmp_dir}/lake/inner")
-    for path in ("plain.csv", f"inner/{name}"):
+HIDDEN = ["_under.csv", ".dot.csv", "inner/_under.csv", "_old/x.csv", "a/b/c/d/e/f/g/.deep/h/y.csv", "_part=1.csv"]
+
+
+def hidden_lake(tmp_dir: str) -> str:
+    for path in ("plain.csv", "_notes.txt", *HIDDEN):
+        os.makedirs(os.path.dirname(f"{tmp_dir}/lake/{path}"), exist_ok=True)
         with open(f"{tmp_dir}/lake/{path}", "w") as file:
-            file.write(f"header\n{ROW}\n")
+            file.write(f"header\r\n{ROW}\n\n{ROW}")
+    return f"{tmp_dir}/lake"
+
+
+def test_files_with_hidden_names_are_read(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr("wellpanel.sources.lake.READ_BYTES", 16)
+    lake = hidden_lake(tmp_dir)
+    found = parse_lines(read_lake_lines(spark, lake)).where("is_good").collect()
+    assert sorted((r.path, r.line_no) for r in found) == sorted((n, i) for n in ("plain.csv", *HIDDEN) for i in (2, 4))
+    listing = spark.createDataFrame([(i, n) for i, n in enumerate(("_notes.txt", "plain.csv", *HIDDEN))], "object_id long, path string")
+    copies = lake_jobs.duplicate_lake_files(spark, lake, listing.selectExpr("*", "timestamp '2024-01-01' AS modified_at"))
+    assert {(r.first_object_id, r.n_copies) for r in copies.collect()} == {(0, 8)} and copies.count() == 8
+
+
+def test_streams_refuse_files_that_they_would_skip(spark, tmp_dir):
     with pytest.raises(ValueError, match="skipped"):
-        read_lake_lines(spark, f"{tmp_dir}/lake")
+        stream_lake_ingest(spark, hidden_lake(tmp_dir), f"{tmp_dir}/state")
 
 
 def test_late_uploads_skip_digits_that_are_no_date(spark):

@@ -8,6 +8,7 @@ relative to the folder, ``modified_at``), which names objects by their store ids
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 from functools import reduce
 
@@ -22,7 +23,9 @@ from wellpanel.schema import RAW_NAMES
 from wellpanel.sources.lake import (
     WHOLE_FILE_MAX_BYTES,
     data_lines,
+    hidden_files,
     list_lake_files,
+    open_file,
     parse_lines,
     qualified_root,
     read_lake_lines,
@@ -37,6 +40,7 @@ from wellpanel.sources.tables import (
     publish_table,
     qualified,
     scratch_root,
+    stored,
 )
 
 DEFAULT_MAX_BAD = 10
@@ -111,20 +115,21 @@ def load_raw_panel(
 ) -> DataFrame:
     """Load every .csv file into the raw table, replacing its rows, within a bad-line budget.
 
-    1. The table is created empty with the fixed schema if it does not exist.
-    2. All files are parsed and good and bad lines counted over the whole load, before the
-       table is touched. More than ``max_bad`` bad lines raises and changes nothing.
+    1. All files are parsed once, into the scratch folder.
+    2. Bad lines are counted over the whole load, before any table is touched. More than
+       ``max_bad`` of them raises and changes nothing.
     3. Good rows are clustered by Year, Country and Continent_Region and replace the table's
        rows through a staged swap, so a rerun gives the same table.
     """
     data = data_lines(parsed_csv_lines(spark, lake_dir, modified_after))
+    salt = F.xxhash64(F.col("path"), F.col("line_no")).alias("_salt")
+    data = stored(data.select(*RAW_NAMES, "is_good", salt))
     totals = data.agg(F.count_if(~F.col("is_good")).alias("bad"), F.count_if("is_good").alias("good")).first()
     if totals["bad"] > max_bad:
         raise BadRecordBudgetExceeded(f"{totals['bad']} bad lines exceed the budget of {max_bad}")
     create_table(spark, database, table)
-    good = data.where("is_good")
-    salt = F.xxhash64(F.col("path"), F.col("line_no"))
-    rows = clustered(good.select(*RAW_NAMES, salt.alias("_salt")), CLUSTER_COLUMNS, files_for(totals["good"], rows_per_file), F.col("_salt").asc())
+    good = data.where("is_good").select(*RAW_NAMES, "_salt")
+    rows = clustered(good, CLUSTER_COLUMNS, files_for(totals["good"], rows_per_file), F.col("_salt").asc())
     return publish_table(conform_raw(rows), database, table)
 
 
@@ -181,34 +186,19 @@ def load_live_files(
     return load_raw_panel(spark, lake_dir, database, max_bad, modified_after=retention_cutoff(as_of, days))
 
 
-def _hash_files():
-    def digest(batches):
-        import hashlib
-
-        from pyarrow import fs as pafs
-
-        for batch in batches:
-            sources = batch.column("source").to_pylist()
-            digests = []
-            for source in sources:
-                if source.startswith("file:"):
-                    filesystem, path = pafs.LocalFileSystem(), source[len("file:"):].replace("///", "/")
-                else:
-                    filesystem, path = pafs.FileSystem.from_uri(source)
-                sha = hashlib.sha256()
-                with filesystem.open_input_stream(path) as src:
-                    while True:
-                        chunk = src.read(COPY_CHUNK_BYTES)
-                        if not chunk:
-                            break
-                        sha.update(chunk)
-                digests.append(sha.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), batch.column("length"), pa.array(digests, pa.string())],
-                names=["path", "length", "digest"],
-            )
-
-    return digest
+def _hash_files(batches):
+    """The SHA-256 of each file, read in bounded pieces."""
+    for batch in batches:
+        digests = []
+        for source in batch.column("source").to_pylist():
+            sha = hashlib.sha256()
+            with open_file(source) as stream:
+                while piece := stream.read(COPY_CHUNK_BYTES):
+                    sha.update(piece)
+            digests.append(sha.hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), batch.column("length"), pa.array(digests, pa.string())], names=["path", "length", "digest"]
+        )
 
 
 def duplicate_lake_files(
@@ -224,13 +214,14 @@ def duplicate_lake_files(
     small = files.where(F.col("length") <= whole_file_max_bytes).select(
         "path", "length", F.sha2(F.col("content"), 256).alias("digest")
     )
-    large = [tuple(r) for r in files.where(F.col("length") > whole_file_max_bytes).select("path", "length").collect()]
+    root = qualified_root(spark, lake_dir)
+    large = [(f"{root}/{r.path}", r.path, r.length) for r in files.where(F.col("length") > whole_file_max_bytes).select("path", "length").collect()]
+    large += [f for f in hidden_files(spark, lake_dir, suffix="") if f[2]]
     hashed = small
     if large:
-        root = qualified_root(spark, lake_dir)
-        todo = spark.createDataFrame([(f"{root}/{p}", p, n) for p, n in large], "source string, path string, length long")
+        todo = spark.createDataFrame(large, "source string, path string, length long")
         todo = todo.repartition(max(1, min(len(large), spark.sparkContext.defaultParallelism)))
-        hashed = small.unionByName(todo.mapInArrow(_hash_files(), "path string, length long, digest string"))
+        hashed = small.unionByName(todo.mapInArrow(_hash_files, "path string, length long, digest string"))
     scratch_root(spark)
     digests = with_object_ids(hashed, listing).checkpoint()  # both sides of the join below read them
     groups = digests.groupBy("digest", "length").agg(

@@ -24,9 +24,12 @@ the JVM.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +41,8 @@ from wellpanel.sources.tables import scratch_root
 CSV_PATTERN = "*.csv"
 # Files up to this size are split into lines inside one task; larger ones are read in splits.
 WHOLE_FILE_MAX_BYTES = 64 * 1024 * 1024
+# Files that tasks read themselves are read in pieces of this size.
+READ_BYTES = 8 * 1024 * 1024
 # Largest number of splits whose line-count table is broadcast (about 100 bytes per split).
 MAX_BROADCAST_SPLITS = 1_000_000
 
@@ -86,8 +91,6 @@ def list_lake_files(
         reader = reader.option("modifiedAfter", utc.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
     files = reader.load(lake_dir)
     root = qualified_root(spark, lake_dir)
-    if pattern == CSV_PATTERN:
-        refuse_hidden_files(spark, root)
     rel = F.expr(f"substring(path, {len(root) + 2})")
     cols = [rel.alias("path"), F.col("modificationTime").alias("modified_at"), "length"]
     if with_content:
@@ -95,17 +98,62 @@ def list_lake_files(
     return files.select(*cols)
 
 
-def refuse_hidden_files(spark: SparkSession, root: str, levels: int = 6) -> None:
-    """Fail when a .csv name starts with ``_`` or ``.``, in up to so many levels of folders.
+def is_hidden(name: str) -> bool:
+    """Whether Spark's file sources skip a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
-    Spark's file sources skip such files, so a load would lose their rows without an error.
-    """
+
+def hidden_files(spark: SparkSession, lake_dir: str, suffix: str = ".csv", modified_after: datetime | None = None) -> list[tuple[str, str, int]]:
+    """The files with this suffix that Spark's file sources skip, because of their own name or of a
+    folder's: (full path, path relative to the lake folder, length). Such files are rare."""
     path = spark._jvm.org.apache.hadoop.fs.Path
+    root = qualified_root(spark, lake_dir)
     fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    for level in range(levels):
-        hidden = fs.globStatus(path(f"{root}{'/*' * level}/[_.]*.csv"))
-        if hidden is not None and len(hidden):
-            raise ValueError(f"{len(hidden)} .csv files would be skipped for their names, such as {hidden[0].getPath().getName()}")
+    after = modified_after.timestamp() * 1000 if modified_after else -math.inf
+    found, level = {}, root + "/*"
+    while fs.globStatus(path(level)):
+        for entry in fs.globStatus(path(level[:-1] + "[_.]*")) or []:
+            inside = fs.listFiles(entry.getPath(), True) if is_hidden(entry.getPath().getName()) else None
+            while inside is not None and inside.hasNext():
+                file = inside.next()
+                full = file.getPath().toString()
+                if full.endswith(suffix) and file.getModificationTime() > after:
+                    found[full] = (full, full[len(root) + 1 :], file.getLen())
+        level += "/*"
+    return list(found.values())
+
+
+def open_file(source: str):
+    """A stream over a file, in a task, for names that Spark's file sources don't read."""
+    from pyarrow import fs
+
+    if source.startswith("file:"):
+        return fs.LocalFileSystem().open_input_stream("/" + source[len("file:") :].lstrip("/"))
+    filesystem, path = fs.FileSystem.from_uri(source)
+    return filesystem.open_input_stream(path)
+
+
+def lines_of_files(spark: SparkSession, files: list[tuple[str, str, int]]) -> DataFrame:
+    """The numbered lines of the given files, each read by one task in pieces."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source, name in ((s, n) for b in batches for s, n in zip(*(c.to_pylist() for c in b.columns), strict=True)):
+            number, rest = 0, b""
+            with open_file(source) as stream:
+                while piece := stream.read(READ_BYTES):
+                    *lines, rest = (rest + piece).split(b"\n")
+                    yield batch(name, number, lines)
+                    number += len(lines)
+            yield batch(name, number, [rest])
+
+    def batch(name: str, number: int, lines: list[bytes]) -> pa.RecordBatch:
+        numbers = pa.array(range(number + 1, number + 1 + len(lines)), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.repeat(name, len(lines)), numbers, pa.array(lines, pa.binary())], ["path", "line_no", "raw_line"])
+
+    names = spark.createDataFrame([f[:2] for f in files], "source string, path string").repartition(len(files))
+    lines = names.mapInArrow(read, "path string, line_no int, raw_line binary")
+    raw = F.col("raw_line").cast("string")
+    return lines.select("path", "line_no", F.regexp_replace(raw, "\r$", "").alias("line"), raw.alias("raw_line"))
 
 
 def require_files(files: DataFrame, what: str) -> DataFrame:
@@ -212,10 +260,14 @@ def read_lake_lines(
     what: str = ".csv file",
     whole_file_max_bytes: int = WHOLE_FILE_MAX_BYTES,
 ) -> DataFrame:
-    """Every line of every .csv file under ``lake_dir``: ``path``, ``line_no``, ``line``
-    (without its carriage return) and ``raw_line``. Raises when no file matches."""
-    files = require_files(list_lake_files(spark, lake_dir, modified_after=modified_after), what)
-    small = split_lines(files.where(F.col("length") <= whole_file_max_bytes))
+    """Every line of every .csv file under ``lake_dir``, whatever its name begins with: ``path``,
+    ``line_no``, ``line`` (without its carriage return) and ``raw_line``. Raises when no file
+    matches."""
+    files = list_lake_files(spark, lake_dir, modified_after=modified_after)
+    hidden = hidden_files(spark, lake_dir, modified_after=modified_after)
+    small = split_lines((files if hidden else require_files(files, what)).where(F.col("length") <= whole_file_max_bytes))
+    if hidden:
+        small = small.unionByName(lines_of_files(spark, hidden))
     large = [r.path for r in files.where(F.col("length") > whole_file_max_bytes).select("path").collect()]
     if not large:
         return small

@@ -67,6 +67,14 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept as Parquet in the scratch folder, of which later steps read
+    only the columns they use."""
+    path = new_scratch_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Written into every folder this library replaces, so that a later run may replace it again.
 OWNER_MARKER = "_wellpanel_output"
 
@@ -151,11 +159,14 @@ def drop_table(spark: SparkSession, database: str, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
 
 
-def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType = RAW_SCHEMA) -> None:
+def create_table(
+    spark: SparkSession, database: str, name: str, schema: T.StructType = RAW_SCHEMA, partitioned_by: str | None = None
+) -> None:
     """Create an empty Parquet table with ``schema``; an existing table is left as it is."""
     ensure_database(spark, database)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({cols}) USING parquet")
+    layout = f" PARTITIONED BY (`{partitioned_by}`)" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({cols}) USING parquet{layout}")
 
 
 def publish_table(df: DataFrame, database: str, name: str) -> DataFrame:
