@@ -123,7 +123,12 @@ def high_inflation_episodes(enriched: DataFrame, threshold: float = 10.0) -> Dat
 
 def category_transitions(enriched: DataFrame) -> DataFrame:
     """Years whose inflation category differs from the country's previous year with data."""
-    cy = yearly_inflation(enriched).select(
+    return transitions(yearly_inflation(enriched))
+
+
+def transitions(yearly: DataFrame) -> DataFrame:
+    """The same from one row per country and year with its ``inflation``."""
+    cy = yearly.select(
         "Country", "Year", band("inflation", INFLATION_BANDS, INFLATION_DEFAULT).alias("category")
     )
     w = _by_year()

@@ -1,7 +1,6 @@
 """Structured Streaming versions of the incremental panel jobs.
 
 Each job reads a file stream (panel rows or lake files), processes it micro-batch by
-micro-batch with ``foreachBatch`` and keeps its progress in a checkpoint folder. Every write
-of a batch either replaces that batch's own partition or recomputes whole touched buckets,
-so a batch replayed after a restart replaces what it wrote before instead of adding to it.
+micro-batch with ``foreachBatch`` and keeps its progress in a checkpoint folder. What a batch
+brings is added to a log and never overwritten, so a job may be stopped at any moment.
 """
