@@ -27,16 +27,18 @@ from wellpanel.schema import (
 )
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """stg_happiness: every raw row, a deterministic key from (Country, Year), shorter names.
 
-    No row is removed or cleaned; NULL keys and repeated rows stay.
+    No row is removed or cleaned; NULL keys and repeated rows stay. ``also`` names further
+    columns of ``raw`` to pass on.
     """
     return raw.select(
         surrogate_key("Country", "Year").alias("happiness_id"),
         # Unchanged names are not re-aliased: a self-alias would make otherwise identical
         # subplans differ and stop Spark from reusing their shuffles.
         *[F.col(n).alias(STAGING_RENAMES[n]) if n in STAGING_RENAMES else F.col(n) for n in RAW_NAMES],
+        *also,
     )
 
 
@@ -51,13 +53,13 @@ def staging_sql(source_table: str) -> str:
     return f"SELECT {key} AS happiness_id, {cols} FROM {source_table}"
 
 
-def enrich(staged: DataFrame, strict: bool = True) -> DataFrame:
+def enrich(staged: DataFrame, strict: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """happiness_index_inflation: mean inflation and real GDP per row; every row kept.
 
     ``Avg_inflation`` is the unweighted mean of whichever of the five inflation measures are
     present (NULL when none is). ``Real_GDP_per_capita`` deflates nominal GDP by the row's own
     deflator; with ``strict`` a deflator of -100 on a row with GDP fails the job, whichever
-    columns later steps use.
+    columns later steps use. ``also`` names further columns to pass on.
     """
     if strict:
         staged = staged.where(deflation_guard("GDP_per_Capita", "GDP_deflator"))
@@ -74,6 +76,7 @@ def enrich(staged: DataFrame, strict: bool = True) -> DataFrame:
         "Generosity",
         "Corruption_perception",
         "Continent",
+        *also,
     )
 
 
