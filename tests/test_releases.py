@@ -16,8 +16,10 @@ import pytest
 from tests.helpers import assert_same_rows
 from tests.test_lake import HEADER, _csv_line, listing_of, write
 from wellpanel.plans import lake_jobs, releases, workflows
+from wellpanel.plans.model_jobs import DOWNSTREAM_MODELS, rebuild_models
 from wellpanel.plans.models import country_profile, enrich, stage
-from wellpanel.schema import RAW_NAMES, RAW_SCHEMA
+from wellpanel.schema import RAW_SCHEMA
+from wellpanel.sources.tables import publish_table
 
 NAMES = ["Aland", " aland", "ALAND ", "Bélia", unicodedata.normalize("NFD", "Bélia"), "bélia", "Ceta", "  ", None]
 REGIONS = ["North", "north ", "South", "", None]
@@ -121,6 +123,40 @@ def test_profile_history(spark, tmp_dir, lake):
     assert stored.where("snapshot_year = 2023").count() == len(want[2023]) and stored.where("snapshot_year > 2023").count() == len(want[2024] + want[2025])
 
 
+def test_release_changes_the_stored_models(spark, tmp_dir, lake, monkeypatch):
+    root, listing, _ = lake
+    raw = spark.createDataFrame(made_rows(random.Random(10), 60), RAW_SCHEMA)
+    names = ["happiness_index", "happiness_index_inflation", *(n for n, _ in DOWNSTREAM_MODELS)]
+    read = lambda database: {n: [tuple(r) for r in spark.table(f"{database}.{n}").collect()] for n in names if n != "country_yoy_changes"}
+    for database in ("release_test", "whole_test"):
+        rebuild_models(publish_table(raw, database, "happiness_index"), database, raw_table="happiness_index")
+    before = read("release_test")
+    merged = publish_table(lake_jobs.upsert_rows(raw, lake_jobs.newest_file_rows(lake_jobs.parsed_csv_lines(spark, root), listing)), "whole_test", "happiness_index")
+    rebuild_models(merged, "whole_test", raw_table="happiness_index")
+    after = read("whole_test")
+
+    # A model that can't be built leaves everything as it was.
+    with monkeypatch.context() as broken:
+        broken.setattr(releases, "DOWNSTREAM_MODELS", [*DOWNSTREAM_MODELS[:2], ("multi_year_averages", lambda e: e.select("no_such_column"))])
+        with pytest.raises(Exception, match="no_such_column"):
+            releases.publish_release(spark, root, listing, "release_test")
+    for name, rows in read("release_test").items():
+        assert_same_rows(rows, before[name])
+
+    # Stopped while an old table is aside and the new one has no name yet.
+    spark.sql("ALTER TABLE release_test.multi_year_averages RENAME TO release_test.multi_year_averages__replaced_00000000000000000001")
+    found = {(r.Country, r.Continent): r for r in releases.publish_release(spark, root, listing, "release_test").collect()}
+    for name, rows in read("release_test").items():
+        assert_same_rows(rows, after[name])
+    old, new = ({r[:2]: same(tuple(r[i] for i in (2, 3, 7, -2, -1))) for r in tables["multi_year_averages"]} for tables in (before, after))
+    close = lambda a, b: a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-9)
+    want = {k: "added" if k not in old else "removed" if k not in new else "changed" for k in old.keys() | new.keys()}
+    want = {k: v for k, v in want.items() if v != "changed" or not all(map(close, old[k], new[k]))}
+    assert {k: r.change for k, r in found.items()} == want and {"added", "changed"} <= set(want.values())
+    assert all(close("nan" if r.new_avg_inflation != r.new_avg_inflation else r.new_avg_inflation, new[k][1]) for k, r in found.items() if k in new)
+    assert releases.publish_release(spark, root, listing, "release_test").count() == 0
+
+
 def test_workflows_stop_at_a_failure(spark, tmp_dir, lake):
     root, _, rows = lake
     done = lambda **options: {(r.workflow, r.object_name): r.n_items for r in workflows.run_workflows(spark, root, f"{tmp_dir}/landed", "flow_test", **options).collect()}

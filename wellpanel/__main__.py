@@ -21,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wellpanel.plans import analytics, country_effects, model_jobs, quality, series, stats, storage, workflows
+from wellpanel.plans import analytics, country_effects, dashboard, model_jobs, quality, series, stats, storage, workflows
 from wellpanel.sources.tables import DEFAULT_DATABASE, claim_output, mark_output
 
 # The folders that each workflow takes, and its options.
@@ -35,7 +35,7 @@ WORKFLOWS = {
 
 def _jobs() -> dict:
     found = {}
-    for module in (model_jobs, analytics, country_effects, series, quality, stats, storage):
+    for module in (model_jobs, analytics, country_effects, dashboard, series, quality, stats, storage):
         for name in dir(module):
             if name.endswith("_job") and getattr(getattr(module, name), "__module__", "") == module.__name__:
                 found[name[: -len("_job")]] = getattr(module, name)

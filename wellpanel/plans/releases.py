@@ -1,5 +1,5 @@
 """What the landed files say about each country and year: one clean panel, every version of it,
-and yearly snapshots of the country profiles.
+yearly snapshots of the country profiles, and what a release changes in them.
 
 All jobs start from the good lines of the lake's .csv files, each with the time at which its
 object landed. The first step always keeps one row for each key, or for each key and landing
@@ -9,18 +9,34 @@ costs no more than its first copy.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.operators import broadcast_if_small, join_null_safe
-from wellpanel.plans.lake_jobs import parsed_csv_lines
-from wellpanel.plans.models import enrich, finish_profile, stage
+from wellpanel.plans.lake_jobs import newest_file_rows, parsed_csv_lines, upsert_rows
+from wellpanel.plans.model_jobs import DOWNSTREAM_MODELS
+from wellpanel.plans.models import enrich, finish_profile, stage, staging_sql
 from wellpanel.plans.quality import normalize_text
 from wellpanel.schema import RAW_NAMES
 from wellpanel.sources.lake import data_lines, with_object_ids
-from wellpanel.sources.tables import DEFAULT_DATABASE, conform_raw, publish_folder, publish_table, qualified, stored
+from wellpanel.sources.tables import (
+    DEFAULT_DATABASE,
+    conform_raw,
+    publish_catalog_view,
+    publish_folder,
+    publish_table,
+    publish_view,
+    qualified,
+    restore_tables,
+    staged_table,
+    stored,
+    swap_tables,
+)
 
 FIRST_YEAR, LAST_YEAR = 2015, 2023
 MEASURES = [n for n in RAW_NAMES if n not in ("Country", "Year")]
@@ -175,3 +191,45 @@ def _sums(enriched: DataFrame, *keys: str) -> DataFrame:
     """What profiles can be put together from."""
     parts = [f(source).alias(f"{name}_{short}") for name, source in AVERAGED.items() for f, short in ((F.sum, "sum"), (F.count, "n"))]
     return enriched.groupBy(*keys).agg(*parts, F.max("Avg_inflation").alias("max_inflation"), F.min("Avg_inflation").alias("min_inflation"))
+
+
+# What a change report compares.
+COMPARED = ["avg_happiness_score", "avg_inflation", "avg_real_gdp", "inflation_category", "happiness_category"]
+
+
+def publish_release(spark: SparkSession, lake_dir: str, listing: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Merge the lake's .csv files into the stored raw table, bring all models up to date, and
+    report the country profiles that this added, removed or changed.
+
+    The merged table and all models are written beside the stored ones before any of these is
+    replaced, so a run that fails changes nothing. One that is stopped while it replaces them can
+    be started again and ends with the same tables, since merging the same files twice does.
+    """
+    models = dict([("happiness_index_inflation", lambda raw: enrich(stage(raw))), *DOWNSTREAM_MODELS])
+    restore_tables(spark, database, ["happiness_index", *models])
+    read = lambda name: spark.table(qualified(database, name))
+    merged = upsert_rows(read("happiness_index"), newest_file_rows(parsed_csv_lines(spark, lake_dir), listing))
+    staged = {"happiness_index": staged_table(merged, database, "happiness_index")}
+    source = "happiness_index"
+    for name, build in models.items():
+        staged[name] = staged_table(build(read(staged[source])), database, name)
+        source = "happiness_index_inflation"
+    changes = stored(profile_changes(read("multi_year_averages"), read(staged["multi_year_averages"])))
+    swap_tables(spark, database, staged)
+    publish_view(stage(read("happiness_index")), "stg_happiness")
+    publish_catalog_view(spark, database, "stg_happiness", staging_sql(qualified(database, "happiness_index")))
+    return changes
+
+
+def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Country profiles that are only in new (added), only in old (removed) or differ (changed),
+    with their values before and after. Means differ by more than 1e-9, or if one is missing."""
+    sides = [side.select("Country", "Continent", *(F.struct(*COMPARED).alias(n) if n == name else F.lit(None).alias(n) for n in ("old", "new"))) for name, side in (("old", old), ("new", new))]
+    both = sides[0].unionByName(sides[1]).groupBy("Country", "Continent").agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    differ = [
+        ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) & (F.coalesce(F.abs(F.col(f"old.{c}") - F.col(f"new.{c}")) > 1e-9, F.lit(True)) if c.startswith("avg") else F.lit(True))
+        for c in COMPARED
+    ]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(reduce(or_, differ), "changed")
+    values = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in COMPARED for side in ("old", "new")]
+    return both.select("Country", "Continent", change.alias("change"), *values).where("change IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellpanel.plans.lake_jobs import DEFAULT_MAX_BAD, land_raw_files, load_raw_panel
 from wellpanel.plans.model_jobs import rebuild_models
-from wellpanel.sources.tables import DEFAULT_DATABASE, conform_raw, new_scratch_dir, qualified
+from wellpanel.sources.tables import DEFAULT_DATABASE, conform_raw, new_scratch_dir, qualified, restore_tables
 
 RAW_TABLE = "happiness_index"
 
@@ -35,6 +35,7 @@ def load(spark: SparkSession, lake_dir: str, database: str = DEFAULT_DATABASE, m
 
 def transform(spark: SparkSession, database: str = DEFAULT_DATABASE, table: str = RAW_TABLE) -> DataFrame:
     """Publish the staging view and rebuild the five tables from the stored raw table."""
+    restore_tables(spark, database, [table])
     raw = conform_raw(spark.table(qualified(database, table)))
     return _result("transform", rebuild_models(raw, database, raw_table=table))
 

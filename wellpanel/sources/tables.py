@@ -1,7 +1,7 @@
 """Reading the panel and publishing tables and views in the session catalog.
 
 Tables are replaced by a staged swap: the new rows are written to a uniquely named staging table
-first, and only after that write succeeds is the old table dropped and the staging table renamed.
+first, and only after that write succeeds is the old table moved aside and the staging table renamed.
 A failed build therefore leaves the previous table as it was. The swap itself is short but not
 atomic, so two refreshes of the same database must not run at the same time.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from wellpanel.schema import RAW_COLUMNS, RAW_SCHEMA
 
 DEFAULT_DATABASE = "panel"
+# Stands in the names of old tables that are being replaced, before the time at which that began.
+ASIDE = "__replaced_"
 
 
 def read_parquet_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -170,18 +173,44 @@ def create_table(
 
 
 def publish_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """Store ``df`` as table ``database.name``, replacing the old rows and schema.
+    """Store ``df`` as table ``database.name``, replacing the old rows and schema only after the
+    new rows are written. Returns the stored table."""
+    swap_tables(df.sparkSession, database, {name: staged_table(df, database, name)})
+    return df.sparkSession.table(qualified(database, name))
 
-    The rows are written to a staging table first; the old table is dropped and the staging
-    table renamed only after the write succeeded. Returns the stored table.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, database)
+
+def staged_table(df: DataFrame, database: str, name: str) -> str:
+    """Write ``df`` as a table beside ``name`` and return its name, for ``swap_tables``."""
     staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
+    ensure_database(df.sparkSession, database)
     df.write.format("parquet").mode("errorifexists").saveAsTable(qualified(database, staging))
-    drop_table(spark, database, name)
-    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, name)}")
-    return spark.table(qualified(database, name))
+    return staging
+
+
+def swap_tables(spark: SparkSession, database: str, staged: dict[str, str]) -> None:
+    """Put staged tables in the place of the named ones, in the given order.
+
+    An old table is moved aside, and dropped once the new one has its name. If the job is stopped
+    in between, ``restore_tables`` brings the old one back.
+    """
+    rename = lambda old, new: spark.sql(f"ALTER TABLE {qualified(database, old)} RENAME TO {qualified(database, new)}")
+    for name, staging in staged.items():
+        aside = f"{name}{ASIDE}{time.time_ns():020d}"
+        replaces = spark.catalog.tableExists(qualified(database, name))
+        if replaces:
+            rename(name, aside)
+        rename(staging, name)
+        if replaces:
+            drop_table(spark, database, aside)
+
+
+def restore_tables(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Give tables that a stopped job had moved aside, and not yet replaced, their names back."""
+    for name in names:
+        if spark.catalog.databaseExists(database) and not spark.catalog.tableExists(qualified(database, name)):
+            aside = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{database}` LIKE '{name}{ASIDE}*'").collect()]
+            if aside:
+                spark.sql(f"ALTER TABLE {qualified(database, max(aside))} RENAME TO {qualified(database, name)}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
