@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wellpanel.llm.columns import SPACES, any_of, broadcast_if_bounded, checkpointed, computed_once, packed, split_words, stored, unpacked
+from wellpanel.llm.columns import SPACES, any_of, broadcast_if_bounded, checkpointed, computed_once, packed, split_words, unpacked
+from wellpanel.sources.tables import stored
 
 #: Words count as repeated if they stand in a window of so many words (a power of 2) that occurs twice.
 WINDOW = 8
+#: The prior counts for at least ten documents, so that one or two never condemn a host; for a hundred
+#: where hosts can't be compared, and for a million where they differ by chance alone.
+LEAST_WEIGHT, UNKNOWN_WEIGHT, MOST_WEIGHT = 10.0, 100.0, 1e6
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: The rules, by what makes a document fail. Documents that fail a base rule always go.
 BASE_RULES = {
@@ -51,22 +55,39 @@ def with_quality_verdicts(df: DataFrame, text: str = "text", host: str = "source
 def rejected_hosts(measured: DataFrame, max_rate: float) -> DataFrame:
     """The hosts on which some rule fails more often than max_rate, as (bad_host, rejected).
 
-    A host's n documents with f failures count as (f + a) / (n + a + b). The prior's a and b give
-    a beta distribution the mean and the variance of the hosts' own rates.
+    A host's n documents with f failures count as (f + a) / (n + a + b), where a and b are the
+    parameters of a beta distribution of the hosts' true rates.
     """
     rates = [F.avg(F.expr(rule).cast("double")).alias(name) for name, rule in HOST_RULES.items()]
     hosts = checkpointed(measured.groupBy("host").agg(F.count(F.lit(1)).alias("n"), *rates))
-    spread = hosts.agg(*(f(name).alias(f"{f.__name__}_{name}") for name in HOST_RULES for f in (F.avg, F.var_samp))).first()
-    return hosts.where(F.greatest(*(_shrunk(name, spread) for name in HOST_RULES)) > max_rate).select(
+    n = F.col("n").cast("double")
+    sums = [F.sum(n * F.col(name) ** power).alias(f"{name}_{power}") for name in HOST_RULES for power in (1, 2)]
+    totals = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum(n).alias("n"), F.sum(n * n).alias("n_2"), *sums).first()
+    return hosts.where(F.greatest(*(_shrunk(name, totals) for name in HOST_RULES)) > max_rate).select(
         F.col("host").alias("bad_host"), F.lit(True).alias("rejected")
     )
 
 
-def _shrunk(rule: str, spread: Row) -> Column:
-    mean, variance = spread[f"avg_{rule}"], spread[f"var_samp_{rule}"]
-    # One host, or hosts that all agree: the prior weighs as much as a hundred documents.
-    weight = max(mean * (1 - mean) / variance - 1, 1.0) if mean is not None and variance else 100.0
-    return (F.col(rule) * F.col("n") + (mean or 0.0) * weight) / (F.col("n") + weight)
+def _shrunk(rule: str, totals: Row) -> Column:
+    """A host's rate, drawn towards that of all documents by as many of them as prior_weight tells."""
+    mean = totals[f"{rule}_1"] / totals["n"] if totals["n"] else 0.0
+    weight = prior_weight(totals["hosts"], totals["n"] or 0, totals["n_2"] or 0, totals[f"{rule}_1"] or 0, totals[f"{rule}_2"] or 0)
+    return (F.col(rule) * F.col("n") + mean * weight) / (F.col("n") + weight)
+
+
+def prior_weight(hosts: int, n: float, n_2: float, failed: float, failed_2: float) -> float:
+    """How many documents the prior counts for: a + b of the beta distribution.
+
+    Given are the sums over hosts of their documents n, of n squared, of n times the failure rate
+    and of n times its square. Rates of hosts differ by chance too, by as much as documents of one
+    host do. Only what they differ beyond that tells how unlike hosts are.
+    """
+    if hosts < 2 or n <= hosts:
+        return UNKNOWN_WEIGHT
+    between = (failed_2 - failed**2 / n) / (hosts - 1)
+    within = (failed - failed_2) / (n - hosts)
+    size = (n - n_2 / n) / (hosts - 1)
+    return max(size * within / (between - within), LEAST_WEIGHT) if between > within else MOST_WEIGHT
 
 
 def measure(df: DataFrame) -> DataFrame:
