@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ BLOCKS, SURGE = 3, 80
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^<>]*+>",
     re.I | re.S,
 )
 #: Elements that stay within a block.
@@ -63,17 +64,19 @@ def with_main_text(df: DataFrame, page: str = "html", keep: list[str] | None = N
 
 class Block(NamedTuple):
     text: str
-    article: int  # the number of the marked element it lies in, or 0
+    article: int  # the number of the marked article that it lies in, or 0
+    main: int  # the same for the page's main part, which may hold more than the article
     prose: bool
 
 
 def main_text(page: str) -> str:
     blocks, around = page_blocks(page)
-    if around and not any(b.article for b in blocks):  # the article may lie in what looks like an aside
+    if around and not any(b.article or b.main for b in blocks):  # the article may lie in what looks like an aside
         shown, _ = page_blocks(page, around)
         if sum(len(b.text) for b in shown) > 2 * sum(len(b.text) for b in blocks):
             blocks = shown
-    blocks = [b for b in blocks if b.article] or blocks
+    marked = [b for b in blocks if b.article] or [b._replace(article=b.main) for b in blocks if b.main]
+    blocks = marked or blocks
     if not blocks:
         return ""
     sums = np.convolve([len(b.text) for b in blocks], np.ones(BLOCKS, np.int64))
@@ -91,24 +94,27 @@ def page_blocks(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[Bl
     """The page's blocks that hold text and are no asides, and where asides begin that hold a marked
     article, or forms that hold a main heading. Asides that begin at one of shown count as text."""
     blocks, parts = [], []
-    open_tags: list[str] = []
-    asides: list[tuple[int, int]] = []  # the depth and start of those that are open
+    open_tags: list[tuple[str, str]] = []  # each with the element that makes its block
+    n_open: Counter[str] = Counter()
+    asides: list[tuple[int, int, bool]] = []  # depth and start of those that are open, and whether they are no form
     around: set[int] = set()
-    main = links = articles = at = 0  # main and links count open elements
+    seen = no_forms = 0  # how many open asides are in around, and how many are no forms
+    number = dict.fromkeys(MAIN, 0)
+    at = 0
     plain = False  # whether the block has words outside links
 
     def add(text: str) -> None:
         nonlocal plain
         if not asides:
             parts.append(text)
-            plain = plain or (not links and any(map(str.isalnum, text)))
+            plain = plain or (not n_open["a"] and any(map(str.isalnum, text)))
 
     def end_block() -> None:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            element = next((t for t in reversed(open_tags) if t not in INLINE), "")
-            blocks.append(Block(text, articles if main else 0, plain and element in PROSE))
+            article, main = (number[m] if n_open[m] else 0 for m in ("article", "main"))
+            blocks.append(Block(text, article, main, plain and bool(open_tags) and open_tags[-1][1] in PROSE))
         parts.clear()
         plain = False
 
@@ -125,33 +131,35 @@ def page_blocks(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[Bl
         if name not in INLINE:
             end_block()
         if tag[2]:
-            if name in open_tags:
-                closed = ""
-                while closed != name:
-                    closed = open_tags.pop()
-                    main -= closed in MAIN
-                    links -= closed == "a"
+            closed = "" if n_open[name] else name
+            while closed != name:
+                closed, _ = open_tags.pop()
+                n_open[closed] -= 1
         elif name != "hr" and not tag[4].endswith("/"):
-            last = open_tags[-1] if open_tags else ""
+            last, block = open_tags[-1] if open_tags else ("", "")
             if last in ENDS_ITSELF and name not in INLINE and name in (ENDS_ITSELF[last] or {name}):
                 open_tags.pop()
-            open_tags.append(name)
-            articles += name in MAIN and not main
-            main += name in MAIN
-            links += name == "a"
-            if name in MAIN or (name == "h1" and all(open_tags[depth - 1] == "form" for depth, _ in asides)):
-                around.update(start for _, start in asides)
-            if tag.start() not in shown and is_aside(name, tag[4], main > 0):
-                asides.append((len(open_tags), tag.start()))
+                n_open[last] -= 1
+                block = open_tags[-1][1] if open_tags else ""
+            number[name] = number.get(name, 0) + (not n_open[name])
+            open_tags.append((name, block if name in INLINE else name))
+            n_open[name] += 1
+            if name in MAIN or (name == "h1" and not no_forms):
+                around.update(start for _, start, _ in asides[seen:])
+                seen = len(asides)
+            if name not in INLINE and tag.start() not in shown and is_aside(name, tag[4], n_open["article"] + n_open["main"] > 0):
+                asides.append((len(open_tags), tag.start(), name != "form"))
+                no_forms += name != "form"
         while asides and asides[-1][0] > len(open_tags):
-            asides.pop()
+            no_forms -= asides.pop()[2]
+            seen = min(seen, len(asides))
     add(page[at:])
     end_block()
     return blocks, frozenset(around)
 
 
 def is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds no main text; an article's own header belongs to it."""
+    """Whether a block element holds no main text; an article's own header belongs to it."""
     found = {name} & ASIDE
     if name not in {"html", "body", *MAIN}:
         for attribute, *values in NAMED.findall(attributes):
