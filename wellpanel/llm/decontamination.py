@@ -44,14 +44,18 @@ def with_benchmark_hits(
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
     found = hits.groupBy("key").agg(places.alias("places"), items.alias("found_items")).select(F.col("key").alias("hit_key"), _covered(F.col("places")).alias("n_hit"), "found_items")
     none = F.array().cast("array<string>")
-    n_words = F.coalesce(F.regexp_count("text", F.lit(any_of(BETWEEN_WORDS, negated=True) + "+")), F.lit(0))
-    joined = docs.withColumn("n_words", n_words.cast("long")).drop("text").join(found, F.col("key") == F.col("hit_key"), "left")
+    joined = docs.withColumn("n_words", n_words(F.col("text"))).drop("text").join(found, F.col("key") == F.col("hit_key"), "left")
     result = joined.select(
         "row", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("found_items", none).alias("item_ids")
     ).withColumns({"n_items": F.size("item_ids").cast("long"), "contaminated": F.col("n_hit") > 0})
     return unpacked(result, "n_words", "n_hit", "item_ids", "n_items", "contaminated")
 
 
+def n_words(text: Column) -> Column:
+    """The number of words of a text; NULL has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(any_of(BETWEEN_WORDS, negated=True) + "+")), F.lit(0)).cast("long")
+
+
 def item_windows(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The distinct windows of the items with their rarest word: (rare, at, size, window, items)."""
     words = computed_once(items, words=split_words(lower_ascii(F.col("text")), BETWEEN_WORDS)).where(F.size("words") > 0)

@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.llm.columns import SPACES, checkpointed, joined_to_groups, packed, stored, unpacked
+from wellpanel.llm.columns import SPACES, checkpointed, joined_to_groups, packed, unpacked
 from wellpanel.llm.hash_filters import MAX_BITS, hash_filter
+from wellpanel.sources.tables import stored
 
 
 def without_spaces(text: Column) -> Column:

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BITS_PER_ROW = 16
 #: At 16 bits a row, 1.4 % of other hashes pass for one that is held. This size, 128 MB, is enough

@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.llm.columns import broadcast_if_bounded, checkpointed, packed, stored, unpacked
+from wellpanel.llm.columns import broadcast_if_bounded, checkpointed, packed, unpacked
 from wellpanel.llm.components import connected_components
 from wellpanel.llm.texts import with_text_columns
+from wellpanel.sources.tables import stored
 
 SEED = 42
 MAX_BITS = 2

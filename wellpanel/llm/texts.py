@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Texts are worked on in groups of about so many characters, which bounds a worker's memory.
@@ -34,31 +35,33 @@ def with_text_columns(
     fields: dict[str, str],
     compute: Callable[[], Callable[[list[str]], Iterable[tuple]]],
     keep: list[str] | None = None,
+    chars: int = GROUP_CHARS,
 ) -> DataFrame:
     """df with new columns, computed on the executors from its text column (NULL counts as empty).
 
     fields maps new names to Spark types; a column of df with such a name is replaced. compute is
-    called once per task and returns a function from a group of texts to one tuple for each.
-    keep names the columns of df to return (all by default), so that texts needn't travel back.
+    called once per task and returns a function from a group of texts, of about chars characters
+    together, to one tuple for each. keep names the columns of df to return (all by default). Only
+    the texts travel to Python, and only the new columns back.
     """
-    kept = [f for f in df.schema.fields if f.name not in fields and (keep is None or f.name in keep)]
-    schema = T.StructType([*kept, *(T.StructField(n, T._parse_datatype_string(t)) for n, t in fields.items())])
-    given = df.select(*(df[f.name].alias(f"c{i}") for i, f in enumerate(kept)), df[text].cast("string").alias("text"))
+    new = {name.lower() for name in fields}
+    kept = [df[c] for c in df.columns if c.lower() not in new and (keep is None or c in keep)]
+    schema = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in fields.items()])
     types = [_arrow_type(t) for t in fields.values()]
+    names = list(fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = compute()
         for batch in batches:
-            done = 0
-            for group in groups([x or "" for x in batch.column(len(kept)).to_pylist()]):
-                rows = list(zip(*work(group), strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(done, len(group)) for i in range(len(kept))), *(pa.array(c, t) for c, t in zip(rows, types, strict=True))],
-                    names=schema.names,
-                )
-                done += len(group)
+            found = [pa.StructArray.from_arrays([pa.array([], t) for t in types], names)]
+            for group in groups([x or "" for x in batch.to_pylist()], chars):
+                columns = zip(*work(group), strict=True)
+                found.append(pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names))
+            yield pa.concat_arrays(found)
 
-    return given.mapInArrow(run, schema)
+    # Marked as nondeterministic, so that no filter on a new column computes them once more.
+    made = F.arrow_udf(run, schema).asNondeterministic()(df[text].cast("string"))
+    return df.select(*kept, made.alias("_made")).select(*(F.col(f"`{c}`") for c in df.select(*kept).columns), "_made.*")
 
 
 def _arrow_type(name: str) -> pa.DataType:

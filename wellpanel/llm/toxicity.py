@@ -15,6 +15,8 @@ from wellpanel.llm.window_network import WindowNetwork, word_windows
 THRESHOLD = 0.7
 _BATCH = 512
 _LEAST_BATCHES = 50
+#: Texts of about so many characters are scored at once; their windows take 60 times the memory.
+_GROUP_CHARS = 1_000_000
 
 
 def toxicity_sample(df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", rows: int = 600, max_chars: int = 20_000) -> tuple[list[str], np.ndarray]:
@@ -112,7 +114,7 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep:
 
         return rows
 
-    return with_text_columns(df, text, {"score": "double", "predicted": "int"}, compute, keep)
+    return with_text_columns(df, text, {"score": "double", "predicted": "int"}, compute, keep, _GROUP_CHARS)
 
 
 def held_out(key: Column | str, folds: int, fold: int) -> Column:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.llm.columns import joined_to_groups, packed, stored, unpacked
+from wellpanel.llm.columns import joined_to_groups, packed, unpacked
+from wellpanel.sources.tables import stored
 
 STEP, OFFSET = 64, 1_000_000
 #: Entries from this size on count as broken, since sums over them would leave 64 bits.
