@@ -61,6 +61,13 @@ def ratio_rows(source_dir: str) -> list[tuple]:
     ]
 
 
+def trend_rows(source_dir: str) -> list[tuple]:
+    groups = defaultdict(list)
+    for r in enriched_rows(source_dir):
+        groups[r[-1], r[1]].append(r)
+    return [(*key, *(mean([r[i] for r in rows]) for i in (2, 5, 3))) for key, rows in groups.items()]
+
+
 def profile_rows(source_dir: str) -> list[tuple]:
     groups = defaultdict(list)
     for r in enriched_rows(source_dir):

@@ -16,7 +16,7 @@ from tests.edge_panel import (
     edge_panel,
 )
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, pick, spark_rows
-from tests.plain_models import enriched_rows, profile_rows, ratio_rows
+from tests.plain_models import enriched_rows, profile_rows, ratio_rows, trend_rows
 from wellpanel.plans import model_jobs, model_sql
 from wellpanel.plans.models import (
     continent_trends,
@@ -104,20 +104,13 @@ def test_duplicate_rows_count_twice(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-@pytest.mark.parametrize(
-    "name,build,sql",
-    [
-        ("stg_happiness", lambda raw: stage(raw), model_sql.STG_HAPPINESS_SQL),
-        ("continent_annual_trends", lambda raw: continent_trends(enrich(stage(raw))), model_sql.CONTINENT_ANNUAL_TRENDS_SQL),
-    ],
-)
-def test_models_match_check_sql(spark, request, folder, name, build, sql):
+def test_staging_matches_check_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
-    assert_matches_sql(build(read_raw_panel(spark, source)), source, sql)
+    assert_matches_sql(stage(read_raw_panel(spark, source)), source, model_sql.STG_HAPPINESS_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-@pytest.mark.parametrize("build,plain", [(lambda h: h, enriched_rows), (ratio_analysis, ratio_rows), (country_profile, profile_rows)])
+@pytest.mark.parametrize("build,plain", [(lambda h: h, enriched_rows), (continent_trends, trend_rows), (ratio_analysis, ratio_rows), (country_profile, profile_rows)])
 def test_models_match_plain_python(spark, request, folder, build, plain):
     source = request.getfixturevalue(folder)
     _, rows = spark_rows(build(enrich(stage(read_raw_panel(spark, source)))))

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.plain_models import trend_rows
 from wellpanel.plans import analytics, analytics_sql, lake_jobs, lake_sql, quality, quality_sql, series, stats, stats_sql
 
 CASES = [
@@ -14,7 +15,6 @@ CASES = [
     (analytics.category_distribution_job, analytics_sql.CATEGORY_DISTRIBUTION_SQL),
     (analytics.latest_year_per_country_job, analytics_sql.LATEST_YEAR_PER_COUNTRY_SQL),
     (analytics.score_rank_within_continent_year_job, analytics_sql.SCORE_RANK_WITHIN_CONTINENT_YEAR_SQL),
-    (analytics.continent_trend_changes_job, analytics_sql.CONTINENT_TREND_CHANGES_SQL),
     (analytics.score_by_year_pivot_job, analytics_sql.SCORE_BY_YEAR_PIVOT_SQL),
     (analytics.inflation_components_job, analytics_sql.INFLATION_COMPONENTS_SQL),
     (analytics.yearly_country_bands_job, analytics_sql.YEARLY_COUNTRY_BANDS_SQL),
@@ -45,3 +45,19 @@ CASES = [
 def test_job_matches_check_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, source), source, sql, rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_trend_changes_match_plain_python(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    series = {}
+    for continent, year, *means in trend_rows(source):
+        series.setdefault(continent, []).append((year is not None, year, means))
+    difference = lambda a, b: None if a is None or b is None else a - b
+    want = []
+    for continent, years in series.items():
+        years.sort(key=lambda y: (y[0], y[1] or 0))
+        for (_, before, old), (_, year, new) in zip(years, years[1:]):
+            want.append((continent, year, before, *map(difference, new, old)))
+    found = analytics.continent_trend_changes_job(spark, source).collect()
+    assert_same_rows([tuple(r) for r in found], want, rel=1e-7)

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
 from wellpanel.plans import analytics, quality, stats
 from wellpanel.plans.model_jobs import enriched_panel
 from wellpanel.plans.models import yoy_changes
@@ -34,7 +35,23 @@ def test_regression_matches_numpy(spark, sf_mid):
         assert got[term][1] == len(rows)
     preds = stats.score_prediction_missing(enriched).collect()
     missing = [r for r in enriched.collect() if r.Score is None and all(_finite(r[c]) for c in FACTOR_COLUMNS)]
-    assert len(preds) == len(missing)
+    want = [(r.Country, r.Year, r.Continent, beta[0] + sum(b * r[c] for b, c in zip(beta[1:], FACTOR_COLUMNS))) for r in missing]
+    assert_same_rows([tuple(r) for r in preds], [(*r[:3], float(r[3])) for r in want], rel=1e-6)
+
+
+def test_inflation_percentiles_lie_among_the_values(spark, odd_dir):
+    enriched = enriched_panel(spark, odd_dir)
+    years = defaultdict(list)
+    for r in enriched.collect():
+        if _finite(r.Avg_inflation):
+            years[r.Year].append(r.Avg_inflation)
+    found = {r.Year: r for r in stats.approx_inflation_percentiles(enriched).collect()}
+    assert {y: r.n_values for y, r in found.items()} == {y: len(v) for y, v in years.items()}
+    for year, values in years.items():
+        values = np.sort(values)
+        for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+            low, high = (np.searchsorted(values, found[year][name], side) / len(values) for side in ("left", "right"))
+            assert low - 0.001 <= share <= high + 0.001
 
 
 def test_robust_trends_match_plain_loop(spark, odd_dir):

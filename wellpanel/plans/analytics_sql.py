@@ -4,7 +4,6 @@ and ``enriched_panel``, the panel with mean inflation and real GDP."""
 from wellpanel.plans.model_sql import (
     HAPPINESS_BAND_SQL,
     INFLATION_BAND_SQL,
-    CONTINENT_ANNUAL_TRENDS_SQL,
     _band,
 )
 
@@ -45,19 +44,6 @@ SELECT Country, Continent, Year, Score,
 FROM h WHERE Score IS NOT NULL
 """
 
-CONTINENT_TREND_CHANGES_SQL = f"""
-WITH t AS ({CONTINENT_ANNUAL_TRENDS_SQL}),
-l AS (
-  SELECT Continent, Year,
-    lag(Year) OVER w AS prev_year, row_number() OVER w AS rn,
-    Avg_happiness_score - lag(Avg_happiness_score) OVER w AS score_change,
-    Avg_gdp - lag(Avg_gdp) OVER w AS gdp_change,
-    Avg_inflation - lag(Avg_inflation) OVER w AS inflation_change
-  FROM t WINDOW w AS (PARTITION BY Continent ORDER BY Year NULLS FIRST)
-)
-SELECT Continent, Year, prev_year, score_change, gdp_change, inflation_change FROM l WHERE rn > 1
-"""
-
 SCORE_BY_YEAR_PIVOT_SQL = f"""{H}
 SELECT Country, {", ".join(f"avg(CASE WHEN Year = {y} THEN Score END) AS score_{y}" for y in range(2015, 2024))}
 FROM h WHERE Year BETWEEN 2015 AND 2023 GROUP BY 1
