@@ -24,8 +24,8 @@ from wellpanel.llm.texts import broadcast_file, groups
 
 #: A run of documents ends after about so many characters; a longer text is a run of its own.
 RUN_CHARS = 8_000_000
-#: Words whose ids a worker keeps.
-_KNOWN_WORDS = 400_000
+#: Words whose ids a worker keeps, and words it encodes at once.
+_KNOWN_WORDS, _WORDS_AT_ONCE = 400_000, 10_000
 _FILES = "part int, run int, vocabulary int, keys array<long>, sizes array<long>, n_ids long, blocks array<binary>"
 
 
@@ -117,10 +117,13 @@ class WordEncoder:
             words += [number(w, len(index)) for w in text.encode().split()]
             words.append(-1)
             ends.append(len(words))
-        new = [w.decode() for w in list(index)[known:]]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self._size = np.concatenate([self._size, np.array([*map(len, encoded)], np.int64)])
-        self._ids = np.concatenate([self._ids, np.array([i for e in encoded for i in e], np.int32)])
+        new, sizes, pieces = list(index)[known:], [self._size], [self._ids]
+        for at in range(0, len(new), _WORDS_AT_ONCE):  # the library's results take far more memory than their ids
+            part = [w.decode() for w in new[at : at + _WORDS_AT_ONCE]]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes.append(np.array([*map(len, encoded)], np.int64))
+            pieces.append(np.array([i for e in encoded for i in e], np.int32))
+        self._size, self._ids = np.concatenate(sizes), np.concatenate(pieces)
         size, ids = np.append(self._size, 1), np.append(self._ids, np.int32(end_id))  # the word -1 is the end
         start, words = np.cumsum(size) - size, np.array(words, np.int64)
         span = size[words]
