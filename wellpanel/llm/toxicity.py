@@ -62,11 +62,11 @@ class ToxicityModel:
         self.line = _logistic_line(_highest(logits, text, len(texts))[~own], labels[~own])
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """The probability that each text is toxic, which is 0 without words."""
         words, index, sizes = _indexed(texts)
         text, start, size = word_windows(sizes)
         slope, offset = self.line
-        return 1 / (1 + np.exp(-np.clip(slope * _highest(self.network.logits(words, index, start, size), text, len(texts)) + offset, -500, 500), dtype=np.float64))
+        return (sizes > 0) / (1 + np.exp(-np.clip(slope * _highest(self.network.logits(words, index, start, size), text, len(texts)) + offset, -500, 500), dtype=np.float64))
 
 
 def _indexed(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -103,7 +103,7 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep:
     """df with score, the probability that a text is toxic, and predicted, 1 from 0.7 on.
 
     All overlapping windows of the whole text are scored and the highest counts. NULL and empty
-    texts have one empty window. Repeated rows get equal scores; columns of df named as a result
+    texts score 0. Repeated rows get equal scores; columns of df named as a result
     are replaced; an empty table gives an empty table. keep names the columns of df to return.
     """
     sent: Broadcast = df.sparkSession.sparkContext.broadcast(model)  # four megabytes, whatever the data
