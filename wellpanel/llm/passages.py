@@ -20,6 +20,8 @@ from wellpanel.llm.texts import groups
 
 #: One task adds up the passages of about so many words.
 WORDS_PER_BUCKET = 4_000_000
+#: A block holds texts of about so many characters, which bounds a worker's memory.
+BLOCK_CHARS = 2_500_000
 #: What a context's counts are weighed against: so many words that follow the shorter context.
 PAIR_PRIOR, TRIPLE_PRIOR = 5000.0, 5.0
 #: Words are told apart by 64 bits beside their bucket; pairs and triples by 32, so that a new one is
@@ -47,6 +49,7 @@ class Passages:
         earlier = np.concatenate([[end], before[:-1]])
         earlier[self.starts] = end
         pairs = _mixed(before, one)
+        del coded, split, one
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
         self.passages, self.at = np.unique(np.concatenate([pairs, _mixed(earlier, pairs)]), return_inverse=True)
@@ -66,7 +69,7 @@ class Passages:
 
     def answers(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """How often all training texts hold each distinct word, and each pair and then each triple."""
-        counts = np.concatenate([_restored(f, np.uint32) for f in found]).astype(np.int64)
+        counts = np.concatenate([_restored(f, np.int64) for f in found])
         known = np.empty(len(self.distinct), np.int64)
         known[self.order] = counts[: len(known)]
         return known, counts[len(known) :][self.at]
@@ -112,7 +115,7 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for group in groups([t or "" for t in batch.column("text").to_pylist()]):
+            for group in groups([t or "" for t in batch.column("text").to_pylist()], BLOCK_CHARS):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                     stream.write_batch(batch.slice(done, len(group)))
@@ -138,9 +141,11 @@ def with_known(blocks: DataFrame, n: int) -> DataFrame:
         kind = asked.column("kind")[0].as_py()
         counts = [_restored(c, np.uint32) for c in asked.column("counts").to_pylist()]
         prints = [np.cumsum(_restored(p, PRINTS[kind]), dtype=PRINTS[kind]) for p in asked.column("prints").to_pylist()]
-        _, at = np.unique(np.concatenate(prints), return_inverse=True)
-        total = np.minimum(np.bincount(at, np.concatenate(counts)), (1 << 32) - 1).astype(np.uint32)[at]
-        found = [_squeezed(part) for part in np.split(total, np.cumsum([len(c) for c in counts])[:-1])]
+        ends, prints, counts = np.cumsum([len(c) for c in counts]), np.concatenate(prints), np.concatenate(counts)
+        at = np.unique(prints, return_inverse=True)[1]
+        del prints
+        total = np.bincount(at, counts).astype(np.int64)
+        found = [_squeezed(total[part]) for part in np.split(at, ends[:-1])]
         return asked.select(["block", "kind", "bucket"]).append_column("known", pa.array(found, pa.binary()))
 
     names, types = ["block", "kind", "bucket", "prints", "counts"], [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
