@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -86,3 +87,9 @@ def test_peers_at_the_same_place(spark, tmp_dir):
         given = panel(spark, rows[:n]).selectExpr(*columns)
         want = plain_peers([tuple(r) for r in given.collect()])
         assert_same_rows([tuple(r) for r in dashboard.country_peers(given, f"{tmp_dir}/{n}{len(place)}").collect()], want)
+
+
+def test_cube_shuffles_no_row_for_each_country_and_setting(spark, folder):
+    """Settings are shuffled after they are added up over countries."""
+    plan = dashboard.dashboard_cube(panel(spark, [("c", 2020, 1.0, 1.0, 1.0)]))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(setting#" in plan and not re.search(r"hashpartitioning\(setting#\d+, Country#", plan)

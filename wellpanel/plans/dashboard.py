@@ -31,7 +31,8 @@ def dashboard_cube(enriched: DataFrame) -> DataFrame:
         "happiness_category": band("Score", HAPPINESS_BANDS, HAPPINESS_DEFAULT),
     }
     sums = [f(source).alias(f"{name}_{part}") for name, source in SHOWN.items() for part, f in (("sum", F.sum), ("n", F.count))]
-    cells = enriched.withColumns(labels).groupBy(*FILTERS, "Country").agg(*sums)
+    # All cells of a country lie in one task, so that its subtotals need no further shuffle.
+    cells = enriched.withColumns(labels).groupBy(*FILTERS, "Country").agg(*sums).repartition("Country")
     settings = []
     for chosen in product([True, False], repeat=len(FILTERS)):
         names = F.lit(",".join(f for f, c in zip(FILTERS, chosen, strict=True) if c)).alias("filtered_by")
