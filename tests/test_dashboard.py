@@ -93,3 +93,16 @@ def test_cube_shuffles_no_row_for_each_country_and_setting(spark, folder):
     """Settings are shuffled after they are added up over countries."""
     plan = dashboard.dashboard_cube(panel(spark, [("c", 2020, 1.0, 1.0, 1.0)]))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(setting#" in plan and not re.search(r"hashpartitioning\(setting#\d+, Country#", plan)
+
+
+def test_peers_across_boxes(spark, tmp_dir, monkeypatch):
+    """Far outliers and small boxes: peers lie in other boxes than their country."""
+    monkeypatch.setattr(dashboard, "BOX_SIZE", 8)
+    places = np.random.default_rng(5).standard_cauchy((300, 3))
+    rows = [(f"c{i:03}", 2020, float(i % 7), 1.0, 1.0) for i in range(300)]
+    at = {f"c{i:03}": p for i, p in enumerate(places.tolist())}
+    columns = [c if c not in dashboard.PROFILE else f"element_at(at, {dashboard.PROFILE.index(c) + 1}) AS {c}" for c in ENRICHED_COLUMNS]
+    given = panel(spark, rows).join(spark.createDataFrame(list(at.items()), "Country string, at array<double>"), "Country").selectExpr(*columns)
+    boxes = dashboard.halved_space(places, 5)
+    assert sum(map(len, boxes)) == 62
+    assert_same_rows([tuple(r) for r in dashboard.country_peers(given, f"{tmp_dir}/peers").collect()], plain_peers([tuple(r) for r in given.collect()]))

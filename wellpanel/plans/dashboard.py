@@ -3,10 +3,12 @@ country's score, and its distance from similar countries."""
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellpanel.functions import band, is_finite
@@ -90,9 +92,9 @@ def nearest_countries(enriched: DataFrame, k: int = 5) -> DataFrame:
     standard deviation; ties go to the smaller name. Countries without a known mean of all four
     measures are left out; one without others has a single row without a peer.
 
-    The space is cut into cells. A country is compared with those in its own and the adjoining cells,
-    which settles it if k of them are nearer than a cell is wide. The others try again among
-    cells of twice the width, so that few countries ever search a large part of the space.
+    The space is halved into boxes of similarly many countries. Each place is first compared with
+    the countries in its own box, and then with those in the other boxes that lie no further away
+    than the peers found so far. The boxes come from a sample; the peers are exact with any boxes.
     """
     means = enriched.where("Country IS NOT NULL").groupBy("Country").agg(*(F.avg(c).alias(c) for c in (*PROFILE, "Score")))
     known = stored(means.where(is_finite("Score") & is_finite(PROFILE[0]) & is_finite(PROFILE[1]) & is_finite(PROFILE[2])))
@@ -104,36 +106,89 @@ def nearest_countries(enriched: DataFrame, k: int = 5) -> DataFrame:
     if not k:
         return points.selectExpr("Country", "mean_score", "CAST(NULL AS string) AS peer", "CAST(NULL AS double) AS peer_score", "CAST(NULL AS double) AS distance")
 
-    # Of countries at the same place, only the first k + 1 can be anyone's peers.
+    # Of countries at the same place, only the first k + 1 can be anyone's peers, and all of them
+    # choose from the same k + 1 nearest.
     first = Window.partitionBy("place").orderBy("Country")
-    peers = stored(points.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1).drop("_n"))
-    extent = max(((spread[f"max_{c}"] - spread[f"min_{c}"]) / spread[f"stddev_pop_{c}"] for c in used), default=1.0)
-    width = extent / max((spread["n"] / (k + 1)) ** (1 / max(len(used), 1)), 1)
-    found, waiting = [], points
-    while waiting is not None:
-        everywhere = width > extent
-        best = stored(_nearest_in_cells(waiting, peers, width, len(used), k))
-        settled = (F.size("near") == k) & (F.element_at("near", -1)["distance"] < width) | F.lit(everywhere)
-        found.append(best.where(settled))
-        rest = best.where(~settled).select("Country", "mean_score", "place")
-        waiting, width = (rest if not everywhere and rest.limit(1).count() else None), 2 * width
-    near = found[0]
-    for part in found[1:]:
-        near = near.unionByName(part)
-    return near.select("Country", "mean_score", F.explode("near").alias("near")).select("Country", "mean_score", "near.peer", "near.peer_score", "near.distance")
-
-
-def _nearest_in_cells(points: DataFrame, peers: DataFrame, width: float, size: int, k: int) -> DataFrame:
-    """The k nearest peers of each point among those in its own and the adjoining cells."""
-    cell = lambda step: F.array(*(F.floor(F.col("place")[i] / width) + s for i, s in enumerate(step))).cast("array<bigint>")
-    around = points.withColumn("cell", F.explode(F.array(*(cell(step) for step in product((-1, 0, 1), repeat=size)))))
-    there = peers.select(F.col("Country").alias("peer"), F.col("mean_score").alias("peer_score"), F.col("place").alias("peer_place"), cell([0] * size).alias("cell"))
-    pairs = around.join(there, "cell").where("Country != peer")
-    square: Column = F.aggregate(F.zip_with("place", "peer_place", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, d: t + d)
-    order = Window.partitionBy("Country").orderBy("distance", "peer")
-    nearest = pairs.withColumn("distance", F.sqrt(square)).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
-    near = nearest.groupBy("Country").agg(F.array_sort(F.collect_list(F.struct("distance", "peer", "peer_score"))).alias("near"))
-    return points.join(near, "Country", "left").withColumn("near", F.coalesce("near", F.array().cast(near.schema["near"].dataType)))
+    peers = stored(points.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1))
+    sample = points.sample(min(1.0, SAMPLED / spread["n"]), seed=0).select("place").toPandas()
+    halvings = max(math.ceil(math.log2(spread["n"] / BOX_SIZE)), 0) if used else 0
+    boxes = touched_boxes(*halved_space(_matrix(sample["place"], len(used)), halvings))
+    there = peers.select(F.explode(boxes("place", F.lit(0.0))).alias("box"), "place", "Country", "mean_score").groupBy("box")
+    search = lambda places: places.groupBy("box").cogroup(there).applyInPandas(_nearest_in_box(k + 1, len(used)), NEAR_SCHEMA)
+
+    own = stored(search(peers.where("_n = 1").select(F.explode(boxes("place", F.lit(0.0))).alias("box"), "place")))
+    further = own.where("rank = 0").select(F.explode(F.array_remove(boxes("place", "reach"), F.col("box"))).alias("box"), "place")
+    ranked = F.array_sort(F.collect_list(F.struct("distance", "peer", "peer_score")))
+    near = own.unionByName(search(further)).groupBy("place").agg(F.slice(ranked, 1, k + 1).alias("near"))
+    others = F.slice(F.filter("near", lambda peer: peer["peer"] != F.col("Country")), 1, k)
+    found = points.join(near, "place").select("Country", "mean_score", F.explode(others).alias("near"))
+    return found.select("Country", "mean_score", "near.peer", "near.peer_score", "near.distance")
+
+
+#: About so many countries share a box, and at most about so many are sampled to find the boxes.
+BOX_SIZE, SAMPLED = 2_000, 200_000
+#: The nearest countries of a place among those in a box, and how far any nearer ones can be.
+NEAR_SCHEMA = "box long, place array<double>, rank long, reach double, distance double, peer string, peer_score double"
+
+
+def _matrix(places: pd.Series, size: int) -> np.ndarray:
+    return np.array(places.tolist(), float).reshape(len(places), size)
+
+
+def halved_space(places: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts that halve the places, then both halves and so on: the axis and the position of each.
+    Below cut i are cuts 2i + 1 and 2i + 2."""
+    axes, positions, parts = np.zeros(2**depth - 1, int), np.zeros(2**depth - 1), [places]
+    for i in range(len(axes)):
+        part = parts[i]
+        if len(part):
+            axes[i] = part.std(axis=0).argmax()
+            positions[i] = np.median(part[:, axes[i]])
+        below = part[:, axes[i]] <= positions[i]
+        parts += [part[below], part[~below]]
+    return axes, positions
+
+
+def touched_boxes(axes: np.ndarray, positions: np.ndarray):
+    """A column function: the boxes that lie within ``reach`` of a place."""
+
+    @F.pandas_udf("array<bigint>")
+    def boxes(place: pd.Series, reach: pd.Series) -> pd.Series:
+        places, reaches = np.array(place.tolist(), float).reshape(len(place), -1) if len(place) else np.zeros((0, 1)), reach.to_numpy() * (1 + 1e-9)
+        row, box = np.arange(len(places)), np.zeros(len(places), int)
+        while len(box) and box[0] < len(axes):
+            beyond = places[row, axes[box]] - positions[box]
+            low, high = beyond <= reaches[row], beyond > -reaches[row]
+            row, box = np.concatenate([row[low], row[high]]), np.concatenate([2 * box[low] + 1, 2 * box[high] + 2])
+        order = np.argsort(row, kind="stable")
+        return pd.Series(np.split(box[order], np.searchsorted(row[order], np.arange(1, len(places)))) if len(places) else [], dtype=object)
+
+    return boxes
+
+
+def _nearest_in_box(n: int, size: int):
+    """The n nearest countries of each place among those in a box, ties to the smaller name."""
+
+    def search(places: pd.DataFrame, countries: pd.DataFrame) -> pd.DataFrame:
+        countries = countries.sort_values("Country")
+        at, there = _matrix(places["place"], size), _matrix(countries["place"], size)
+        found, step = [], max(1_000_000 // max(len(there), 1), 1)
+        for start in range(0, len(at) if len(there) else 0, step):
+            distance = np.sqrt(((at[start : start + step, None] - there) ** 2).sum(axis=2))
+            furthest = np.partition(distance, n - 1, axis=1)[:, n - 1] if len(there) >= n else np.full(len(distance), np.inf)
+            row, peer = np.nonzero(distance <= furthest[:, None])
+            order = np.lexsort((peer, distance[row, peer], row))
+            row, peer = row[order], peer[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            row, peer, rank = row[rank < n], peer[rank < n], rank[rank < n]
+            found.append((start + row, peer, rank, furthest[row], distance[row, peer]))
+        row, peer, rank, reach, distance = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, int)] * 5
+        return pd.DataFrame({
+            "box": places["box"].to_numpy()[row], "place": places["place"].to_numpy()[row], "rank": rank, "reach": reach.astype(float),
+            "distance": distance.astype(float), "peer": countries["Country"].to_numpy()[peer], "peer_score": countries["mean_score"].to_numpy()[peer],
+        })
+
+    return search
 
 
 def country_peers(enriched: DataFrame, peers_dir: str, k: int = 5) -> DataFrame:
