@@ -177,3 +177,12 @@ def test_workflows_from_the_command_line(tmp_dir, lake):
         said = subprocess.run([sys.executable, "-m", "wellpanel", *command], cwd=tmp_dir, env=env, capture_output=True, text=True)
         assert said.returncode == 0, said.stderr[-2000:]
     assert f"|happiness_index_inflation   |{len(rows)}" in said.stdout.replace("transform|", "") or str(len(rows)) in said.stdout
+
+
+def test_snapshots_are_made_where_a_profile_lies(spark, lake):
+    """The rows that stand for a profile in every year aren't shuffled for each of them."""
+    root, listing, rows = lake
+    raw = spark.createDataFrame([r for _, r in rows if len(r) == len(RAW_SCHEMA)][:20], RAW_SCHEMA)
+    made = releases.profile_snapshots(raw, releases.landed_lines(spark, root, listing), [2023, 2024, 2025])
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(Country#" in plan and "hashpartitioning(snapshot_year#" not in plan

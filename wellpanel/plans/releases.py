@@ -170,7 +170,9 @@ def profile_snapshots(raw: DataFrame, lines: DataFrame, years: list[int]) -> Dat
     old = _sums(enrich(stage(raw)), "Country", "Continent", "Year")
     old = join_null_safe(old, first, ["Country", "Year"], "left").drop("Year").withColumn("since", F.lit(None).cast("long"))
     valid = lambda y: F.coalesce(y >= F.col("since"), F.lit(True)) & F.coalesce(y < F.col("until"), F.lit(True))
-    each = new.unionByName(old).withColumn("snapshot_year", F.explode(F.filter(F.array(*map(F.lit, years)).cast("array<bigint>"), valid)))
+    # All spans of a profile lie in one task, so that its snapshots need no further shuffle.
+    spans = new.unionByName(old).repartition("Country", "Continent")
+    each = spans.withColumn("snapshot_year", F.explode(F.filter(F.array(*map(F.lit, years)).cast("array<bigint>"), valid)))
     keys = ["snapshot_year", "Country", "Continent"]
     means = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in AVERAGED]
     return finish_profile(each.groupBy(*keys).agg(*means, F.max("max_inflation").alias("max_inflation"), F.min("min_inflation").alias("min_inflation")), keys)
