@@ -85,6 +85,11 @@ def test_predictable_ids_take_little_room_and_blocks_stand_alone():
     assert (decode(blocks[1:2], 49408) == ids[4096:8192]).all()
 
 
+def test_frequent_ids_take_little_room_whatever_their_neighbours():
+    ids = np.random.default_rng(1).choice([7, 9, 40, 41], 40_000)
+    assert sum(map(len, encode(ids, 49408))) * 8 < len(ids) * 3
+
+
 def test_a_changed_block_is_noticed():
     block = bytearray(encode(np.arange(1000), 49408)[0])
     block[40] ^= 1
