@@ -202,6 +202,17 @@ def test_landing_copies_bytes(spark, tmp_dir):
         assert open(f"{drop}/{n}", "rb").read() == open(f"{tmp_dir}/lake/{n}", "rb").read()
 
 
+def test_dropped_files_are_listed_by_a_task(spark, tmp_dir):
+    names = ["a.csv", "_b", ".c", "sub/d e#%+é.csv"]  # made up; the last one is Hadoop's checksum of another
+    for name in [*names, ".a.csv.crc"]:
+        path = os.path.join(tmp_dir, "drop", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        open(path, "w").close()
+    found = lake_jobs.list_files(spark, f"{tmp_dir}/drop").collect()
+    assert sorted(r.file_name for r in found) == sorted(names)
+    assert all(r.source.endswith(f"{tmp_dir}/drop/{r.file_name}") for r in found)
+
+
 def test_duplicate_files_and_upsert(spark, tmp_dir):
     lake = f"{tmp_dir}/lake"
     base = datetime(2024, 1, 1, tzinfo=timezone.utc)

@@ -273,40 +273,47 @@ def full_refresh(
     return reduce(DataFrame.unionByName, [loaded.select(F.lit("happiness_index").alias("table_name"), "n_rows"), counts])
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(full path, relative name) of every file under ``folder``, empty files included, from
-    the file system's listing (metadata only; no file is opened)."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(root).toString().rstrip("/")
-    found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        full = it.next().getPath().toString()
-        found.append((full, full[len(qualified) + 1 :]))
-    return found
+def _file_system(uri: str):
+    """A file system for tasks, and the path in it."""
+    from pyarrow import fs
 
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
-def _copy_files(lake_dir: str):
-    def copy(batches):
-        from pyarrow import fs as pafs
 
-        def resolve(uri):
-            if uri.startswith("file:"):
-                return pafs.LocalFileSystem(), uri[len("file:"):].replace("///", "/")
-            if "://" in uri:
-                return pafs.FileSystem.from_uri(uri)
-            return pafs.LocalFileSystem(), uri
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``source``, the full path, and ``file_name``, that below ``folder``, of every file in it, empty
+    files included. A task lists them (no file is opened), as the driver would ask for each on its own.
+    Checksums that Hadoop keeps beside local files are no files of their own."""
+    root = qualified_root(spark, folder)
+
+    def names(batches):
+        from pyarrow import fs
+
+        for _ in batches:
+            pass
+        system, path = _file_system(root)
+        found = [f.path for f in system.get_file_info(fs.FileSelector(path, recursive=True)) if f.type == fs.FileType.File]
+        if root.startswith("file:"):
+            found = [f for f in found if not (f.endswith(".crc") and f.rsplit("/", 1)[1].startswith("."))]
+        for at in range(0, len(found), 10_000):
+            relative = [f[len(path.rstrip("/")) + 1 :] for f in found[at : at + 10_000]]
+            yield pa.RecordBatch.from_arrays([pa.array([f"{root}/{f}" for f in relative], pa.string()), pa.array(relative, pa.string())], ["source", "file_name"])
 
-        target_fs, target_root = resolve(lake_dir)
+    return spark.range(0, 1, 1, 1).mapInArrow(names, "source string, file_name string")
+
+
+def _copy_files(lake_dir: str):
+    def copy(batches):
+        target_fs, target_root = _file_system(lake_dir)
         target_fs.create_dir(target_root, recursive=True)
         for batch in batches:
             sources = batch.column("source").to_pylist()
             names = batch.column("file_name").to_pylist()
             lengths = []
             for source, name in zip(sources, names):
-                source_fs, source_path = resolve(source)
+                source_fs, source_path = _file_system(source)
                 target = f"{target_root.rstrip('/')}/{name}"
                 target_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 copied = 0
@@ -330,15 +337,15 @@ def land_raw_files(spark: SparkSession, drop_dir: str, lake_dir: str, manifest_d
     """Copy every file of ``drop_dir`` byte for byte into ``lake_dir`` under the same name
     (whatever its name or size, empty files too) and return the manifest of what was landed.
 
-    The driver lists names only; executors read and write the bytes in parallel, a bounded
-    number of files per task. The manifest is written once, so each file is copied by one
-    successful task, and a rerun overwrites with identical bytes.
+    One task lists the names; all read and write the bytes in parallel, a bounded number of files
+    each at a time. The manifest is written once, so each file is copied by one successful task, and
+    a rerun overwrites with identical bytes.
     """
-    files = list_files(spark, drop_dir)
-    if not files:
+    names = stored(list_files(spark, drop_dir))
+    n_files = names.count()
+    if not n_files:
         raise FileNotFoundError(f"no file in {drop_dir}")
-    names = spark.createDataFrame(files, "source string, file_name string")
-    names = names.repartition(max(1, min(len(files) // 16 + 1, spark.sparkContext.defaultParallelism * 4)))
+    names = names.repartition(max(1, min(n_files // 16 + 1, spark.sparkContext.defaultParallelism * 4)))
     landed = names.mapInArrow(_copy_files(lake_dir), "file_name string, length long")
     publish_folder(landed, manifest_dir)
     return spark.read.parquet(manifest_dir)
