@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from wellpanel.operators import previous_values, rank_descending
+from wellpanel.operators import frequent_groups, previous_values, rank_descending, without_keys
 
 
 def _hot_rows():
@@ -59,6 +59,26 @@ def test_previous_values_chain_properties(spark):
         assert sum(missing.values()) == 1 and not (prevs - own_vals)
 
 
+def test_previous_values_after_a_count_are_the_same(spark):
+    df, columns = _frame(spark), ("Country", "Year", ["Score", "GDP"])
+    rows = lambda found: Counter(tuple(map(_k, r)) for r in found.collect())
+    want = rows(previous_values(df, *columns))
+    assert len(frequent_groups(df, "Country", 100)) == 1 and frequent_groups(df, "Country") == []
+    for most in (0, 100, 10_000):
+        assert rows(previous_values(df, *columns, frequent=frequent_groups(df, "Country", most))) == want
+
+
+def test_rows_without_given_keys(spark):
+    # Made-up keys: some with a missing part, which equals nothing, and some that occur twice.
+    rows = spark.range(3000).selectExpr("if(id % 50 = 0, NULL, concat('c', id % 700)) AS Country", "if(id % 31 = 0, NULL, id % 9) AS Year", "id")
+    keys = rows.where("id % 4 = 0").select("Country", "Year").unionByName(spark.sql("SELECT 'elsewhere' AS Country, 1L AS Year"))
+    want = sorted(r.id for r in rows.join(keys, ["Country", "Year"], "left_anti").collect())
+    assert 0 < len(want) < 3000
+    for most in (0, 10_000):
+        found = without_keys(rows, keys, keys.count(), most)
+        assert found.columns == rows.columns and sorted(r.id for r in found.collect()) == want
+
+
 def test_rank_descending_matches_counting(spark):
     rows = [r for r in _hot_rows() if r[2] is not None]
     df = _frame(spark).where(F.col("Score").isNotNull())

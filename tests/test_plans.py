@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from wellpanel.operators import frequent_groups
 from wellpanel.plans.models import continent_trends, country_profile, enrich, ratio_analysis, stage, yoy_changes
 from wellpanel.sources.tables import read_raw_panel
 
@@ -41,6 +42,8 @@ def test_model_shuffles(spark, sf_mid, static_plans):
     # read once; repeated branches reuse the shuffles.
     exchanges, reused, scans = _shape(static_plans(yoy_changes(enriched)))
     assert scans == 1 and exchanges == 4 and reused >= 3
+    # Once the rows of each country are counted and none has very many, one window is enough.
+    assert _shape(static_plans(yoy_changes(enriched, frequent_groups(enriched, "Country")))) == (1, 0, 1)
 
 
 def test_no_python_in_models(spark, sf_mid, static_plans):

@@ -16,15 +16,34 @@ computes the same lag in bounded steps, with one scan and no join:
    sees the previous entry, the others see their identical predecessor.
 
 Rows tied on ``(key, order)`` come in an unspecified but deterministic order.
+
+Only hot groups need these steps. Where ``frequent_groups`` has counted the rows, all others take a
+plain window and are shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.operators.copies import COPIES, collapse_copies, expand_copies
 
+# Keys are counted in so many groups.
+KEY_GROUPS = 65536
+# More rows than this in a group are too many for one task.
+FREQUENT_ROWS = 100_000
+
+
+def _group(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+
+
+def frequent_groups(df: DataFrame, key: str, most: int = FREQUENT_ROWS) -> list[int]:
+    """The groups of keys, by hash, with more than ``most`` rows, for ``previous_values``. Tasks send
+    on no more than one count for each group."""
+    counts = df.groupBy(_group(key).alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    return sorted(r.g for r in counts.where(F.col("n") > most).collect())
+
 
 def previous_values(
     df: DataFrame,
@@ -33,13 +52,29 @@ def previous_values(
     values: list[str],
     buckets: int = 65536,
     prefix: str = "prev_",
+    frequent: list[int] | None = None,
 ) -> DataFrame:
     """One row per input row: ``key``, ``order``, ``values``, then ``prefix + v`` for each value
     (the previous row's value, NULL when there is none) and ``has_previous``.
 
     The previous row is the one just before it in ``order`` ascending with NULLs first, within
-    the same ``key`` (NULL is a key of its own); gaps in ``order`` are ignored.
+    the same ``key`` (NULL is a key of its own); gaps in ``order`` are ignored. ``frequent`` is what
+    ``frequent_groups`` found in the same rows; without it, every group may be a hot one.
     """
+    if frequent is not None:
+        is_frequent = _group(key).isin(frequent) if frequent else F.lit(False)
+        # Ties come in the same order as below.
+        ties = [F.pmod(F.xxhash64(*values), F.lit(buckets)), *(F.col(v).asc_nulls_first() for v in values)]
+        before = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first(), *ties)
+        plain = df.where(~is_frequent).select(
+            key,
+            order,
+            *values,
+            *[F.lag(v).over(before).alias(prefix + v) for v in values],
+            F.lag(F.lit(True), 1, False).over(before).alias("has_previous"),
+        )
+        return plain.unionByName(previous_values(df.where(is_frequent), key, order, values, buckets, prefix)) if frequent else plain
+
     sub = "_sub"
     blocks = collapse_copies(df, [key, order, *values])
     blocks = blocks.withColumn(sub, F.pmod(F.xxhash64(*values), F.lit(buckets)))

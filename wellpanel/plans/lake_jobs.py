@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.operators import broadcast_if_small, join_null_safe
+from wellpanel.operators import join_null_safe, without_keys
 from wellpanel.plans.model_jobs import rebuild_models
 from wellpanel.plans.storage import CLUSTER_COLUMNS, ROWS_PER_FILE, clustered, files_for
 from wellpanel.schema import RAW_NAMES
@@ -247,9 +247,8 @@ def newest_file_rows(parsed: DataFrame, listing: DataFrame) -> DataFrame:
 
 def upsert_rows(raw: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace every raw row whose key has a winner by that winner; other rows stay."""
-    keys = broadcast_if_small(winners.select("Country", "Year"))
-    kept = raw.join(keys, ["Country", "Year"], "left_anti")
-    return conform_raw(kept).unionByName(conform_raw(winners))
+    winners = stored(conform_raw(winners))
+    return without_keys(conform_raw(raw), winners.select("Country", "Year"), winners.count()).unionByName(winners)
 
 
 def upsert_new_release(
